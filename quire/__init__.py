@@ -9,3 +9,15 @@ plan.
 """
 
 __all__ = ["functions", "sources", "sinks", "operators", "plans", "streaming"]
+
+
+def _ship_helpers_with_tasks() -> None:
+    """Pickle this package's UDF helpers by value, so executors need not have it installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_helpers_with_tasks()

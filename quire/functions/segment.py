@@ -14,6 +14,8 @@ lookups.
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -78,7 +80,7 @@ def clean_dictionary(dictionary: DataFrame, word_col: str = "word") -> DataFrame
     )
 
 
-_INDEX_CACHE: dict[int, WordIndex] = {}
+_INDEX_CACHE: dict[str, WordIndex] = {}
 
 
 def segmenter(dictionary: DataFrame, word_col: str = "word"):
@@ -91,7 +93,7 @@ def segmenter(dictionary: DataFrame, word_col: str = "word"):
     spark = dictionary.sparkSession
     rows = collect_bounded(clean_dictionary(dictionary, word_col), MAX_DICTIONARY_WORDS, "dictionary")
     shipped = spark.sparkContext.broadcast(sorted(r.word for r in rows))
-    key = shipped.id
+    key = uuid.uuid4().hex
 
     @pandas_udf("string")
     def _segment(texts: pd.Series) -> pd.Series:

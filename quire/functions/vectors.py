@@ -56,7 +56,7 @@ def z_value(ints: Column, bits: int) -> Column:
     planes = F.transform(
         F.sequence(F.lit(bits - 1), F.lit(0), F.lit(-1)),
         lambda b: F.array_join(
-            F.transform(ints, lambda v: F.shiftright(v, b).bitwiseAND(F.lit(1)).cast("string")),
+            F.transform(ints, lambda v: F.getbit(v, b).cast("string")),
             "",
         ),
     )
