@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Code points U+0000..U+0020: what a JVM String.trim() removes.
 _CTRL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
@@ -65,7 +66,7 @@ def decode_references(text: str | None) -> str | None:
     return _REFERENCE.sub(_decode_one, text)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _decode_references_udf(texts: pd.Series) -> pd.Series:
     return texts.map(decode_references)
 
