@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-# Code points U+0000..U+0020: what a JVM String.trim() removes.
-_CTRL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Tags that separate blocks of visible text: each is replaced by one space.
 BLOCK_TAGS = (
@@ -36,9 +34,13 @@ _HTML_SPACE = r"[ \t\r\n\f]+"
 _HTML_SPACE_TRIM = r"^[ \t\r\n\f]+|[ \t\r\n\f]+\z"
 
 
+# The code points U+0000..U+0020 themselves, for a regex-free trim.
+_CTRL_CHARS = "".join(chr(c) for c in range(0x21))
+
+
 def java_trim(col: Column) -> Column:
     """Strip code points up to U+0020 from both ends (tabs go; U+3000 stays)."""
-    return F.regexp_replace(col, _CTRL_TRIM, "")
+    return F.btrim(col, F.lit(_CTRL_CHARS))
 
 
 # ---------------------------------------------------------------- HTML

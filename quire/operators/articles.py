@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from quire.functions import text as T
 from quire.functions.segment import segmenter
+from quire.runtime import spread
 
 
 def select_articles(articles: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -51,4 +52,4 @@ def article_text(
     segment = segmenter(dictionary)
     text = T.normalize_text(segment(T.html_to_text(F.col(content_col))), strip_latin)
     cols = keep if keep is not None else ["articleid"]
-    return articles.where(F.col(content_col).isNotNull()).select(*cols, text.alias("text"))
+    return spread(articles.where(F.col(content_col).isNotNull())).select(*cols, text.alias("text"))

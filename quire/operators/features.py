@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from quire.functions import text as T
 from quire.operators.indexing import index_by_order
-from quire.runtime import has_at_most, small_side
+from quire.runtime import has_at_most, small_side, spread
 
 # Stop-word lists up to this size are applied in-line with a hash set;
 # larger ones go through a join on exploded tokens.
@@ -69,7 +69,7 @@ def document_tokens(
     """Tokenise ``text_col``, keep tokens passing the length filter, remove stop words."""
     keep = TOKEN_FILTERS[token_filter]
     tokens = F.coalesce(keep(T.tokenize(F.col(text_col))), F.array().cast("array<string>"))
-    out = df.withColumn(tokens_col, tokens)
+    out = spread(df).withColumn(tokens_col, tokens)
     if stopwords is not None:
         out = remove_stopwords(out, stopwords, tokens_col)
     return out

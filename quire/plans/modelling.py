@@ -64,7 +64,8 @@ def train(
     started = time.time()
     stop = C.stopwords(spark, root)
     docs = C.training_documents(spark, root)
-    tokens = features.document_tokens(docs, "line", stop, token_filter)
+    # Read twice (vocabulary, then vectors): kept rather than re-tokenised.
+    tokens = features.document_tokens(docs, "line", stop, token_filter).persist()
     counts = features.term_counts(tokens)
     vocab = features.build_vocabulary(counts, vocab_size).persist()
     prepared = time.time()
@@ -80,6 +81,7 @@ def train(
     )
     finished = time.time()
     n_docs = vectors.count()
+    tokens.unpersist()
     log.info("prepared %d documents in %.1fs, trained in %.1fs", n_docs, prepared - started, finished - prepared)
     return Trained(scorer, lda, vocab, counts, docs, vectors, n_docs, prepared - started, finished - prepared)
 

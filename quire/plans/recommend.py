@@ -22,7 +22,7 @@ from quire.operators.articles import article_text
 from quire.operators.mixtures import has_weight, label_keywords, top_topics_expr
 from quire.plans import modelling
 from quire.plans.neighbors import NEIGHBOURS, distance_col, usable_mixtures
-from quire.runtime import scratch_path
+from quire.runtime import scratch_path, spread
 from quire.sinks.files import write_parquet
 from quire.sources.catalog import table
 
@@ -116,11 +116,12 @@ def related_documents_with_keywords(spark: SparkSession, root: str, seed: int =
     Text is flattened to one line and normalised without stripping Latin
     letters; an online model with 20 topics is trained on it.
     """
-    docs = table(spark, root, "documents").select(
+    docs = spread(table(spark, root, "documents")).select(
         "doc_id", T.normalize_text(T.flatten_lines(F.col("text")), strip_latin=False).alias("text")
     )
     stop = spark.createDataFrame([(w,) for w in DOCUMENT_STOPWORDS], "word string")
-    tokens = features.document_tokens(docs, "text", stop, "short")
+    # Read twice (vocabulary, then vectors): kept rather than re-tokenised.
+    tokens = features.document_tokens(docs, "text", stop, "short").persist()
     vocab = features.build_vocabulary(features.term_counts(tokens), 10_000).persist()
     _, lda, vectors = TM.fit_topic_model(
         tokens.select("doc_id", "tokens"), vocab, stop, "short", k=20, max_iter=10, algorithm="online", seed=seed

@@ -70,3 +70,19 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
     return rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (HTML cleaning, segmentation, tokenising) every core.
+
+    A small input may arrive as a handful of splits (one Parquet row group is
+    read by one task); it is then dealt round-robin over the session's
+    default parallelism.  A large input already has more splits than cores
+    and is left untouched, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
