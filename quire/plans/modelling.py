@@ -24,6 +24,7 @@ from quire.operators.mixtures import rank_doc_topics, render_theta
 from quire.plans import corpus as C
 from quire.runtime import scratch_path
 from quire.sinks.files import export_mixture_lines, write_parquet, write_report
+from quire.sources import jdbc
 from quire.sources.catalog import table
 
 log = logging.getLogger(__name__)
@@ -261,12 +262,15 @@ def train_and_score(
     return scored
 
 
-def score_articles(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Raw HTML articles to stored mixtures with their app, appended to the mixture table."""
+def score_articles(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Raw HTML articles to mixtures with their app, appended to the article mixture table.
+
+    The model is loaded once per job; ``location`` is a ``jdbc:`` URL or a
+    Parquet folder (default: a fresh folder).
+    """
     model = PipelineModel.load(saved_model_path(spark, root))
     scored = score_article_rows(model, table(spark, root, "articles"), table(spark, root, "seg_dictionary"))
-    target = output_dir or scratch_path(spark, "article-mixtures")
-    scored.write.mode("append").parquet(target)
+    jdbc.append_rows(scored, location or scratch_path(spark, "article-mixtures"), "art_distri_on_topic")
     return scored
 
 
@@ -277,24 +281,30 @@ def score_article_rows(model: PipelineModel, articles: DataFrame, dictionary: Da
     return scored.select("articleid", "appid", render_theta(F.col("theta")).alias("theta"))
 
 
-def publish_topics(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Each topic's 20 weighted terms as the topics table (``id``, ``terms``, ``memo``)."""
+def publish_topics(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Append each topic's 20 weighted terms to the topics table (``id``, ``terms``, ``memo``)."""
     t = train(spark, root, "em")
     rows = TM.topic_terms_line(TM.describe_topics(t.lda, t.vocabulary, PUBLISHED_TERMS)).select(
         "id", "terms", F.lit(None).cast("string").alias("memo")
     )
-    return write_parquet(rows, output_dir or scratch_path(spark, "topics"))
+    target = location or scratch_path(spark, "topics")
+    jdbc.append_rows(rows, target, "topics")
+    return jdbc.read_table(spark, target, "topics")
 
 
-def publish_topic_labels(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Each topic's five-term label as the label table (``id``, ``terms``)."""
+def publish_topic_labels(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Append each topic's five-term label to the label table (``id``, ``terms``)."""
     rows = label_topics(spark, root)
-    return write_parquet(rows, output_dir or scratch_path(spark, "topic-labels"))
+    target = location or scratch_path(spark, "topic-labels")
+    jdbc.append_rows(rows, target, "topics_5word")
+    return jdbc.read_table(spark, target, "topics_5word")
 
 
-def store_term_counts(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Training term counts as (``name``, ``count``) rows, stored and read back."""
+def store_term_counts(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Append training term counts as (``name``, ``count``) rows and read the table back."""
     counts = C.training_term_counts(spark, root).select(
         F.col("term").alias("name"), F.col("term_count").alias("count")
     )
-    return write_parquet(counts, output_dir or scratch_path(spark, "term-counts"))
+    target = location or scratch_path(spark, "term-counts")
+    jdbc.append_rows(counts, target, "blog")
+    return jdbc.read_table(spark, target, "blog")

@@ -24,6 +24,7 @@ from quire.plans import modelling
 from quire.plans.neighbors import NEIGHBOURS, distance_col, usable_mixtures
 from quire.runtime import scratch_path, spread
 from quire.sinks.files import write_parquet
+from quire.sources import jdbc
 from quire.sources.catalog import table
 
 # Stop words used when modelling the multilingual document table.
@@ -102,12 +103,15 @@ def recommend_with_keywords(spark: SparkSession, root: str) -> DataFrame:
     return with_keywords(neighbours_of_requests(queries, points), queries, table(spark, root, "topics_5word"))
 
 
-def replace_recommendations(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the stored recommendations with this run's ``{Q:N1,...,N5}`` rows; returns the table."""
+def replace_recommendations(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Replace the stored recommendations with this run's ``{Q:N1,...,N5}`` rows; returns the table.
+
+    Over JDBC the table is truncated, then filled; a failed insert raises.
+    """
     rows = recommend(spark, root).select("recommend_article").distinct()
-    target = output_dir or scratch_path(spark, "recommend-article")
-    rows.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    target = location or scratch_path(spark, "recommend-article")
+    jdbc.replace_rows(rows, target, "recommend_article")
+    return jdbc.read_table(spark, target, "recommend_article")
 
 
 def related_documents_with_keywords(spark: SparkSession, root: str, seed: int = modelling.SEED) -> DataFrame:
