@@ -180,3 +180,18 @@ def test_vocabulary_and_vectors_example(spark):
     assert tuple(summary) == (3, 3, 2, 4)
     unlimited = features.build_vocabulary(counts, -1)
     assert sorted((r.term, r.term_id) for r in unlimited.collect()) == [("aa", 0), ("bb", 1), ("cc", 2)]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_column_jobs_stay_in_the_jvm(spark, data_dir):
+    from quire.plans import corpus, tables
+
+    root = f"{data_dir}/sf0.001"
+    for df in (corpus.tokenize_training_lines(spark, root), corpus.byte_length_filtered(spark, root)):
+        plan = _plan(df)
+        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    ranged = _plan(tables.read_article_id_range(spark, root, 1, 10**12))
+    assert "GreaterThanOrEqual(articleid,1)" in ranged
