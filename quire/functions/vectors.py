@@ -61,3 +61,33 @@ def z_value(ints: Column, bits: int) -> Column:
         ),
     )
     return F.when(in_range, F.array_join(planes, ""))
+
+
+def z_bytes(ints: Column, bits: int, dim: int) -> Column:
+    """The Morton key of ``z_value`` packed into bytes (right-padded with zero bits).
+
+    Keys of equal length keep their order and take an eighth of the space
+    of the bit string in sorts and shuffles.  Each byte is assembled from
+    eight ``getbit`` calls on the vector itself, so the vector is read, not
+    recomputed.
+    """
+    total = bits * dim
+    n_bytes = (total + 7) // 8
+    limit = (1 << bits) - 1
+    in_range = F.forall(ints, lambda v: v.isNotNull() & (v >= 0) & (v <= F.lit(limit)))
+
+    def bit(g):
+        pos = F.lit(bits - 1) - F.floor(g / F.lit(dim)).cast("int")
+        comp = (g % F.lit(dim)).cast("int")
+        return F.when(g < F.lit(total), F.getbit(F.element_at(ints, comp + 1), pos)).otherwise(F.lit(0))
+
+    def one_byte(j):
+        value = F.aggregate(
+            F.sequence(F.lit(0), F.lit(7)),
+            F.lit(0),
+            lambda acc, t: acc * 2 + bit(j * 8 + t).cast("int"),
+        )
+        return F.lpad(F.hex(value), 2, "0")
+
+    hexes = F.transform(F.sequence(F.lit(0), F.lit(n_bytes - 1)), one_byte)
+    return F.when(in_range, F.unhex(F.array_join(hexes, "")))

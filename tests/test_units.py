@@ -195,3 +195,20 @@ def test_column_jobs_stay_in_the_jvm(spark, data_dir):
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     ranged = _plan(tables.read_article_id_range(spark, root, 1, 10**12))
     assert "GreaterThanOrEqual(articleid,1)" in ranged
+
+
+def test_packed_keys_match_bit_strings(spark):
+    from quire.functions.vectors import z_bytes
+
+    rng = [[2, 6], [1, 1], [7, 0], [0, 7], [3, 3], [8, 1]]
+    df = spark.createDataFrame([(v,) for v in rng], "v array<bigint>").select(
+        "v", z_value(F.col("v"), 3).alias("z"), z_bytes(F.col("v"), 3, 2).alias("b")
+    )
+    rows = df.collect()
+    for r in rows:
+        if r.z is None:
+            assert r.b is None
+        else:
+            assert bytes(r.b) == int(r.z.ljust(8, "0"), 2).to_bytes(1, "big")
+    valid = [r for r in rows if r.z is not None]
+    assert [r.z for r in sorted(valid, key=lambda r: bytes(r.b))] == sorted(r.z for r in valid)
