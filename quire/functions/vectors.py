@@ -6,8 +6,12 @@ exact integers, so nearest-neighbour ranks never depend on rounding.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType
 
 # Fixed-point scale of quantised vectors: five decimal places.
 QUANT_SCALE = 100_000
@@ -63,31 +67,36 @@ def z_value(ints: Column, bits: int) -> Column:
     return F.when(in_range, F.array_join(planes, ""))
 
 
-def z_bytes(ints: Column, bits: int, dim: int) -> Column:
-    """The Morton key of ``z_value`` packed into bytes (right-padded with zero bits).
+def morton_bytes(values, bits: int):
+    """Morton keys of a batch of integer vectors as bytes (None where out of range).
+
+    ``values`` is a sequence of equal-length integer vectors; bit positions
+    run most significant first and, within one, component 0 first; the bit
+    string is right-padded with zeros to whole bytes.
+    """
+    out = [None] * len(values)
+    rows = [i for i, v in enumerate(values) if v is not None and all(x is not None for x in v)]
+    if not rows:
+        return out
+    mat = np.array([list(values[i]) for i in rows], dtype=np.int64)
+    ok = ((mat >= 0) & (mat < (1 << bits))).all(axis=1)
+    shifts = np.arange(bits - 1, -1, -1, dtype=np.int64)
+    planes = (mat[:, None, :] >> shifts[None, :, None]) & 1
+    packed = np.packbits(planes.reshape(len(rows), -1).astype(np.uint8), axis=1)
+    for j, i in enumerate(rows):
+        if ok[j]:
+            out[i] = packed[j].tobytes()
+    return out
+
+
+def z_bytes(ints: Column, bits: int) -> Column:
+    """The Morton key of ``z_value`` packed into bytes, computed with NumPy per Arrow batch.
 
     Keys of equal length keep their order and take an eighth of the space
-    of the bit string in sorts and shuffles.  Each byte is assembled from
-    eight ``getbit`` calls on the vector itself, so the vector is read, not
-    recomputed.
+    of the bit string in sorts and shuffles.
     """
-    total = bits * dim
-    n_bytes = (total + 7) // 8
-    limit = (1 << bits) - 1
-    in_range = F.forall(ints, lambda v: v.isNotNull() & (v >= 0) & (v <= F.lit(limit)))
+    @pandas_udf(BinaryType())
+    def pack(vectors: pd.Series) -> pd.Series:
+        return pd.Series(morton_bytes(list(vectors), bits), dtype=object)
 
-    def bit(g):
-        pos = F.lit(bits - 1) - F.floor(g / F.lit(dim)).cast("int")
-        comp = (g % F.lit(dim)).cast("int")
-        return F.when(g < F.lit(total), F.getbit(F.element_at(ints, comp + 1), pos)).otherwise(F.lit(0))
-
-    def one_byte(j):
-        value = F.aggregate(
-            F.sequence(F.lit(0), F.lit(7)),
-            F.lit(0),
-            lambda acc, t: acc * 2 + bit(j * 8 + t).cast("int"),
-        )
-        return F.lpad(F.hex(value), 2, "0")
-
-    hexes = F.transform(F.sequence(F.lit(0), F.lit(n_bytes - 1)), one_byte)
-    return F.when(in_range, F.unhex(F.array_join(hexes, "")))
+    return pack(ints)

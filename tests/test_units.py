@@ -202,7 +202,7 @@ def test_packed_keys_match_bit_strings(spark):
 
     rng = [[2, 6], [1, 1], [7, 0], [0, 7], [3, 3], [8, 1]]
     df = spark.createDataFrame([(v,) for v in rng], "v array<bigint>").select(
-        "v", z_value(F.col("v"), 3).alias("z"), z_bytes(F.col("v"), 3, 2).alias("b")
+        "v", z_value(F.col("v"), 3).alias("z"), z_bytes(F.col("v"), 3).alias("b")
     )
     rows = df.collect()
     for r in rows:
