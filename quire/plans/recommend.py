@@ -130,6 +130,7 @@ def related_documents_with_keywords(spark: SparkSession, root: str, seed: int =
     _, lda, vectors = TM.fit_topic_model(
         tokens.select("doc_id", "tokens"), vocab, stop, "short", k=20, max_iter=10, algorithm="online", seed=seed
     )
+    tokens.unpersist()
     mixtures = TM.infer_from_vectors(lda, vectors, ["doc_id"])
     points = mixtures.select(F.col("doc_id").alias("id"), quantize(F.col("theta")).alias("vec"), "theta")
     queries = points.where(has_weight(F.col("theta"))).select(
