@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from quire.functions.text import java_trim
-from quire.runtime import collect_bounded
+from quire.runtime import collect_bounded, freeze, has_at_most
 
 # Whitespace skipped between words: space, tab, LF, VT, FF, CR.
 SEGMENT_SPACE = " \t\n\x0b\x0c\r"
@@ -44,30 +44,37 @@ class WordIndex:
             by_first.setdefault(w[0], set()).add(len(w))
         self.lengths = {c: sorted(ls, reverse=True) for c, ls in by_first.items()}
 
+    def longest_at(self, text: str, i: int) -> int:
+        for size in self.lengths.get(text[i], ()):
+            if i + size <= len(text) and text[i : i + size] in self.words:
+                return size
+        return 0
+
     def segment(self, text: str | None) -> str | None:
-        if text is None:
-            return None
-        out = []
-        i, n = 0, len(text)
-        words, lengths = self.words, self.lengths
-        while i < n:
-            c = text[i]
-            if c in SEGMENT_SPACE:
-                i += 1
-                continue
-            taken = None
-            for size in lengths.get(c, ()):
-                if i + size <= n and text[i : i + size] in words:
-                    taken = text[i : i + size]
-                    break
-            if taken is None:
-                if _HAN.match(c):
-                    taken = c
-                else:
-                    taken = _OTHER_RUN.match(text, i).group(0)
-            out.append(taken)
-            i += len(taken)
-        return " ".join(out)
+        return walk(text, self.longest_at)
+
+
+def walk(text: str | None, longest_at) -> str | None:
+    """Forward maximum matching; ``longest_at(text, i)`` is the longest word length at i (0 if none)."""
+    if text is None:
+        return None
+    out = []
+    i, n = 0, len(text)
+    while i < n:
+        c = text[i]
+        if c in SEGMENT_SPACE:
+            i += 1
+            continue
+        size = longest_at(text, i)
+        if size:
+            taken = text[i : i + size]
+        elif _HAN.match(c):
+            taken = c
+        else:
+            taken = _OTHER_RUN.match(text, i).group(0)
+        out.append(taken)
+        i += len(taken)
+    return " ".join(out)
 
 
 def clean_dictionary(dictionary: DataFrame, word_col: str = "word") -> DataFrame:
@@ -108,3 +115,68 @@ def segmenter(dictionary: DataFrame, word_col: str = "word"):
         return _segment(col)
 
     return apply
+
+
+def segment_table(
+    df: DataFrame,
+    text_col: str,
+    dictionary: DataFrame,
+    out_col: str = "text",
+    word_col: str = "word",
+    max_broadcast: int = MAX_DICTIONARY_WORDS,
+) -> DataFrame:
+    """``df`` with ``out_col``: ``text_col`` segmented with the dictionary.
+
+    A dictionary of at most ``max_broadcast`` words is broadcast (see
+    ``segmenter``).  A larger one is never collected: every position's
+    candidate substrings (up to the longest word's length) are joined with
+    the dictionary, the longest match per position is kept, and each
+    document is walked with its own matches only.
+    """
+    words = clean_dictionary(dictionary, word_col)
+    if has_at_most(words, max_broadcast):
+        return df.withColumn(out_col, segmenter(words)(F.col(text_col)))
+    if df.isStreaming:
+        raise ValueError(
+            "the dictionary is too large to broadcast; segment streams per micro-batch (foreachBatch) instead"
+        )
+    return _segment_by_join(df, text_col, words, out_col)
+
+
+def _segment_by_join(df: DataFrame, text_col: str, words: DataFrame, out_col: str) -> DataFrame:
+    longest = words.agg(F.max(F.length("word")).alias("m")).first().m or 1
+    keyed = freeze(df.withColumn("_row", F.monotonically_increasing_id()))
+    text = F.col(text_col)
+    per_position = keyed.select(
+        "_row",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
+                lambda p: F.struct(
+                    p.alias("pos"),
+                    F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda n: F.substring(text, p, n)).alias("cands"),
+                ),
+            )
+        ).alias("_p"),
+    )
+    candidates = per_position.select(
+        "_row", F.col("_p.pos").alias("pos"), F.posexplode("_p.cands").alias("_i", "word")
+    ).where(F.length("word") == F.col("_i") + 1)
+    matches = (
+        candidates.join(words, "word")
+        .groupBy("_row", "pos")
+        .agg(F.max(F.length("word")).alias("size"))
+        .groupBy("_row")
+        .agg(F.collect_list(F.struct("pos", "size")).alias("_matches"))
+    )
+
+    @pandas_udf("string")
+    def walk_matches(texts: pd.Series, found: pd.Series) -> pd.Series:
+        out = []
+        for t, m in zip(texts, found):
+            table = {} if m is None else {int(x["pos"]) - 1: int(x["size"]) for x in m}
+            out.append(walk(t, lambda _text, i, table=table: table.get(i, 0)))
+        return pd.Series(out)
+
+    joined = keyed.join(matches, "_row", "left")
+    return joined.withColumn(out_col, walk_matches(F.col(text_col), F.col("_matches"))).drop("_row", "_matches")

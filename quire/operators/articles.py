@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quire.functions import text as T
-from quire.functions.segment import segmenter
+from quire.functions.segment import segment_table
 from quire.runtime import spread
 
 
@@ -49,7 +49,9 @@ def article_text(
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Cleaned, segmented, normalised ``text`` of each row with non-null content."""
-    segment = segmenter(dictionary)
-    text = T.normalize_text(segment(T.html_to_text(F.col(content_col))), strip_latin)
     cols = keep if keep is not None else ["articleid"]
-    return spread(articles.where(F.col(content_col).isNotNull())).select(*cols, text.alias("text"))
+    plain = spread(articles.where(F.col(content_col).isNotNull())).select(
+        *cols, T.html_to_text(F.col(content_col)).alias("_plain")
+    )
+    segmented = segment_table(plain, "_plain", dictionary, "_segmented")
+    return segmented.select(*cols, T.normalize_text(F.col("_segmented"), strip_latin).alias("text"))

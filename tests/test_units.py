@@ -212,3 +212,17 @@ def test_packed_keys_match_bit_strings(spark):
             assert bytes(r.b) == int(r.z.ljust(8, "0"), 2).to_bytes(1, "big")
     valid = [r for r in rows if r.z is not None]
     assert [r.z for r in sorted(valid, key=lambda r: bytes(r.b))] == sorted(r.z for r in valid)
+
+
+def test_segmentation_by_join_matches_broadcast(spark):
+    from quire.functions.segment import segment_table
+
+    # Dictionary and texts made up for the test, including a supplementary Han character and digits.
+    words = ["巧克力", "可可树", "可可", "发现", "国王", "C++", "30杯", "\U00020000国"]
+    texts = ["国王发现了可可树，喝30杯巧克力", "abC++ 国王\t\tC++x", "\U00020000国王", "", None, "   "]
+    dictionary = spark.createDataFrame([(w,) for w in words], "word string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, raw string")
+    by_join = {r.id: r.text for r in segment_table(docs, "raw", dictionary, max_broadcast=0).collect()}
+    by_broadcast = {r.id: r.text for r in segment_table(docs, "raw", dictionary).collect()}
+    assert by_join == by_broadcast
+    assert by_join[0] == "国王 发现 了 可可树 ， 喝 30杯 巧克力"
