@@ -76,3 +76,16 @@ def test_merge_keeps_newer_rows_and_is_idempotent(spark):
     assert got == {1: 11, 2: 20, 3: 30, 4: 40}
     assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
     assert once.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+
+
+def test_id_range_read_uses_the_requested_slices(spark):
+    rows = [(i % 50, f"c{i}") for i in range(500)]  # repeated ids stay repeated
+    path = _fresh("articles")
+    spark.createDataFrame(rows, "articleid long, content string").write.parquet(path)
+    ranged = jdbc.read_table_range(spark, path, "articleid", 10, 19, slices=4)
+    assert ranged.rdd.getNumPartitions() == 4
+    got = sorted(tuple(r) for r in ranged.collect())
+    assert got == sorted(r for r in rows if 10 <= r[0] <= 19)
+    per_slice = ranged.rdd.mapPartitions(lambda it: [sorted({r.articleid for r in it})]).collect()
+    seen = [i for ids in per_slice for i in ids]
+    assert len(seen) == len(set(seen))
