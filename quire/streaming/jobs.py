@@ -29,6 +29,18 @@ from quire.runtime import freeze, scratch_path
 from quire.sources.catalog import table
 
 FILES_PER_BATCH = 1
+RECOMMENDATION_SCHEMA = (
+    "request_id bigint, articleid bigint, neighbours string, keywords string, result string, batch_id bigint"
+)
+
+
+def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The sink's rows; an empty result when no micro-batch has written anything yet."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -114,4 +126,4 @@ def stream_recommend_requests(spark: SparkSession, root: str, work_dir: str | No
         f"{work}/checkpoint",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/sink").drop("batch_id")
+    return _read_sink(spark, f"{work}/sink", RECOMMENDATION_SCHEMA).drop("batch_id")
