@@ -21,26 +21,28 @@ documents are never touched.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quire.runtime import freeze
+from quire.llm.storage import written
 from quire.sources.catalog import table
 
 BLANK = r"[\x20\x09-\x0D]"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Ratios in which junk differs from prose, as SQL over the counts ``m``, each with its
+# Ratios in which junk differs from prose, as functions of the counts ``m``, each with its
 # candidate cutoffs from mild to strict; a document above the chosen cutoff is rejected.
-RULES: dict[str, tuple[str, list[float]]] = {
-    "long_words": ("m.word_chars / greatest(m.n_words, 1)", [20.0, 15.0, 12.0, 10.0, 8.0, 7.0]),
-    "short_words": ("m.n_words / greatest(m.word_chars, 1)", [0.7, 0.5, 0.4, 0.35, 0.3, 0.25]),
-    "symbols": ("m.n_symbols / greatest(m.n_words, 1)", [1.0, 0.5, 0.2, 0.1, 0.05]),
-    "repeated_lines": ("m.n_dup_lines / greatest(m.n_words, 1)", [0.1, 0.05, 0.02, 0.01]),
-    "repeated_words": ("m.n_repeat_words / greatest(m.n_words, 1)", [0.4, 0.3, 0.2, 0.1]),
+RULES: dict[str, tuple[Callable[[Column], Column], list[float]]] = {
+    "long_words": (lambda m: m["word_chars"] / F.greatest(m["n_words"], F.lit(1)), [20.0, 15.0, 12.0, 10.0, 8.0, 7.0]),
+    "short_words": (lambda m: m["n_words"] / F.greatest(m["word_chars"], F.lit(1)), [0.7, 0.5, 0.4, 0.35, 0.3, 0.25]),
+    "symbols": (lambda m: m["n_symbols"] / F.greatest(m["n_words"], F.lit(1)), [1.0, 0.5, 0.2, 0.1, 0.05]),
+    "repeated_lines": (lambda m: m["n_dup_lines"] / F.greatest(m["n_words"], F.lit(1)), [0.1, 0.05, 0.02, 0.01]),
+    "repeated_words": (lambda m: m["n_repeat_words"] / F.greatest(m["n_words"], F.lit(1)), [0.4, 0.3, 0.2, 0.1]),
 }
 
 
@@ -59,20 +61,28 @@ def _repeated_words(words: Column) -> Column:
         ),
     ).otherwise(F.array().cast("array<bigint>"))
 
-    def covered(hashes: Column) -> Column:
-        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    def twins(sorted_: Column, same: Callable[[Column, Column], Column]) -> Column:
+        """The elements that equal a neighbour."""
+        like = lambda x, j: F.coalesce(same(x, F.get(sorted_, j)), F.lit(False))
+        return F.filter(sorted_, lambda x, j: like(x, j - 1) | like(x, j + 1))
 
-        def twins(s: Column) -> Column:
-            same = lambda a, b: F.coalesce(F.get(s, a)["h"] == F.get(s, b)["h"], F.lit(False))
-            return F.sort_array(
-                F.transform(F.filter(s, lambda x, j: same(j, j - 1) | same(j, j + 1)), lambda x: x["i"])
-            )
+    def candidates(hashes: Column) -> Column:
+        """Places of windows whose hash, cut to make room for the place in one number, is not alone."""
+        place = F.lit(2**24 - 1).cast("bigint")
+        numbers = F.transform(hashes, lambda h, i: h.bitwiseAND(F.bitwise_not(place)).bitwiseOR(i.cast("bigint")))
+        same = lambda x, y: x.bitwiseXOR(y).between(-(2**24), 2**24 - 1)
+        return F.transform(_let(F.sort_array(numbers), lambda s: twins(s, same)), lambda x: x.bitwiseAND(place).cast("int"))
 
-        def width(starts: Column) -> Column:
-            reach = F.transform(starts, lambda p, j: F.least(F.lit(3), F.coalesce(F.get(starts, j + 1) - p, F.lit(3))))
-            return F.aggregate(reach, F.lit(0), lambda a, x: a + x)
+    def width(starts: Column) -> Column:
+        reach = F.transform(starts, lambda p, j: F.least(F.lit(3), F.coalesce(F.get(starts, j + 1) - p, F.lit(3))))
+        return F.aggregate(reach, F.lit(0), lambda a, x: a + x)
 
-        found = _let(_let(placed, twins), width)
+    def covered(hashes: Column) -> Column:
+        # A text too long for its places to fit takes all its windows as candidates.
+        places = F.when(F.size(hashes) < 2**24, candidates(hashes)).otherwise(F.sequence(F.lit(0), F.size(hashes) - 1))
+        placed = F.sort_array(F.transform(places, lambda i: F.struct(F.get(hashes, i).alias("h"), i.alias("i"))))
+        exact = _let(placed, lambda s: twins(s, lambda x, y: x["h"] == y["h"]))
+        found = _let(F.sort_array(F.transform(exact, lambda x: x["i"])), width)
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(found)
 
     return _let(windows, covered)
@@ -88,34 +98,40 @@ def text_counts(text: Column) -> Column:
     )
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     dup_lines = _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
-    return F.struct(
+    found = F.struct(
         word_counts.alias("words"),
-        F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("bigint").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        (F.length(text) - F.regexp_count(text, F.lit(BLANK))).cast("bigint").alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         dup_lines.cast("bigint").alias("n_dup_lines"),
     )
-
-
-def measured(docs: DataFrame, *keep: Column) -> DataFrame:
-    """The columns ``keep`` and ``m``, the counts of each document's text."""
-    raw = docs.select(*keep, text_counts(docs["text"]).alias("m"))
-    return raw.withColumn(
-        "m",
-        F.struct(
-            F.col("m.words.n").alias("n_words"),
-            F.col("m.word_chars").alias("word_chars"),
-            F.col("m.n_symbols").alias("n_symbols"),
-            F.col("m.n_dup_lines").alias("n_dup_lines"),
-            F.col("m.words.repeated").alias("n_repeat_words"),
+    return _let(
+        found,
+        lambda x: F.struct(
+            x["words"]["n"].alias("n_words"),
+            x["word_chars"].alias("word_chars"),
+            x["n_symbols"].alias("n_symbols"),
+            x["n_dup_lines"].alias("n_dup_lines"),
+            x["words"]["repeated"].alias("n_repeat_words"),
         ),
     )
 
 
-def base_failed() -> Column:
+def measured(docs: DataFrame) -> DataFrame:
+    """doc_id, stratum (the language) and ``m``, the counts of the text, of every document."""
+    return docs.select(docs["doc_id"], docs["lang"].alias("stratum"), text_counts(docs["text"]).alias("m"))
+
+
+def base_failed(m: Column) -> Column:
     """The fixed rules: too few words, or more than half of them in repeated windows."""
-    return (F.col("m.n_words") < MIN_WORDS) | (
-        100 * F.col("m.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("m.n_words")
-    )
+    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+
+
+def rejected(m: Column, cutoffs: Column) -> Column:
+    """Whether a ratio lies above its cutoff; ``cutoffs`` maps rules to theirs and may be null."""
+    verdict = F.lit(False)
+    for rule, (ratio, _) in RULES.items():
+        verdict = verdict | F.coalesce(ratio(m) > cutoffs[rule], F.lit(False))
+    return verdict
 
 
 def _log_factorial(n: Column) -> Column:
@@ -158,9 +174,8 @@ def certified_cutoffs(holdout: DataFrame, risk: float = 0.02, error: float = 0.0
     returned set of cutoffs rejects at most ``risk`` of its stratum's good documents.
     """
     tests = [(rule, cut) for rule, (_, cuts) in RULES.items() for cut in cuts]
-    rejected = lambda good, rule, cut: F.count_if(
-        (F.col("good") == good) & (F.expr(RULES[rule][0]) > cut) & ~base_failed()
-    )
+    m = F.col("m")
+    above = lambda good, rule, cut: F.count_if((F.col("good") == good) & (RULES[rule][0](m) > cut) & ~base_failed(m))
     counts = holdout.groupBy("stratum").agg(
         F.count_if(F.col("good")).alias("n_good"),
         F.count_if(~F.col("good")).alias("n_bad"),
@@ -169,8 +184,8 @@ def certified_cutoffs(holdout: DataFrame, risk: float = 0.02, error: float = 0.0
                 F.struct(
                     F.lit(rule).alias("rule"),
                     F.lit(cut).alias("cutoff"),
-                    rejected(True, rule, cut).alias("good_lost"),
-                    rejected(False, rule, cut).alias("bad_caught"),
+                    above(True, rule, cut).alias("good_lost"),
+                    above(False, rule, cut).alias("bad_caught"),
                 )
                 for rule, cut in tests
             ]
@@ -191,43 +206,29 @@ def certified_cutoffs(holdout: DataFrame, risk: float = 0.02, error: float = 0.0
     return proven.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("bad_caught", "cutoff")).alias("cutoff"))
 
 
-def _rejects(cutoffs: DataFrame) -> DataFrame:
-    """One row per stratum with a map from rule to cutoff."""
-    return cutoffs.groupBy(F.col("stratum").alias("_stratum")).agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs")
-    )
-
-
-def judged(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """``measures`` (stratum, m, ...) with ``base_failed`` and ``kept``."""
-    over = [F.coalesce(F.expr(sql) > F.col("_cutoffs")[rule], F.lit(False)) for rule, (sql, _) in RULES.items()]
-    broken = over[0]
-    for rule in over[1:]:
-        broken = broken | rule
-    joined = measures.join(_rejects(cutoffs), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
-    return (
-        joined.withColumn("base_failed", base_failed())
-        .withColumn("kept", ~F.col("base_failed") & ~broken)
-        .drop("_stratum", "_cutoffs")
-    )
-
-
 def labelled(measures: DataFrame, labels: DataFrame) -> DataFrame:
     """Measures of the labelled documents with ``good``; a document with several labels counts once, as its worst."""
     worst = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     return measures.join(worst, "doc_id")
 
 
-def _measured_once(docs: DataFrame) -> DataFrame:
-    return freeze(measured(docs, docs["doc_id"], docs["lang"].alias("stratum")))
+def _with_cutoffs(rows: DataFrame, stratum: Column, cutoffs: DataFrame) -> DataFrame:
+    """``rows`` with ``_cutoffs``, the map from rule to cutoff of their stratum."""
+    by_stratum = cutoffs.groupBy(F.col("stratum").alias("_stratum")).agg(
+        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs")
+    )
+    return rows.join(by_stratum, stratum.eqNullSafe(F.col("_stratum")), "left").drop("_stratum")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
     """The documents that pass all rules, with their columns unchanged."""
-    measures = measured(docs, docs["doc_id"], docs["lang"].alias("stratum"))
-    cutoffs = freeze(certified_cutoffs(labelled(measures, labels), risk, error))
-    whole = measured(docs, docs["lang"].alias("stratum"), F.struct(*[docs[c] for c in docs.columns]).alias("_doc"))
-    return judged(whole, cutoffs).where("kept").select("_doc.*")
+    cutoffs = written(certified_cutoffs(labelled(measured(docs), labels), risk, error), "quality-cutoffs")
+    carried = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_doc"))
+    judged = _with_cutoffs(carried, F.col("_doc.lang"), cutoffs)
+    passes = F.transform(
+        F.array(text_counts(F.col("_doc.text"))), lambda m: ~base_failed(m) & ~rejected(m, F.col("_cutoffs"))
+    )
+    return judged.where(F.element_at(passes, 1)).select("_doc.*")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +236,9 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Strata are the documents' languages; ``labels.quality`` calibrates the cutoffs.
     """
-    measures = _measured_once(table(spark, data_dir, "documents"))
+    measures = written(measured(table(spark, data_dir, "documents")), "quality-measures")
     cutoffs = certified_cutoffs(labelled(measures, table(spark, data_dir, "labels")))
-    return judged(measures, cutoffs).select("doc_id", "m.*", "base_failed", "kept")
+    m = F.col("m")
+    return _with_cutoffs(measures, F.col("stratum"), cutoffs).select(
+        "doc_id", "m.*", base_failed(m).alias("base_failed"), (~base_failed(m) & ~rejected(m, F.col("_cutoffs"))).alias("kept")
+    )

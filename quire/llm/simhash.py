@@ -176,6 +176,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits: int =
     )
 
 
+def one_per_group(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group; columns unchanged."""
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    found = near_duplicates(docs.select(row.alias("doc_id"), docs["text"]), words_per_shingle, max_bits)
+    chosen = found.select(F.col("component_id").alias("_row")).distinct()
+    carried = docs.select(row.alias("_row"), F.struct(*[docs[c] for c in docs.columns]).alias("_doc"))
+    return carried.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select("_doc.*")
+
+
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint (16 hex digits) and near-duplicate group."""
     found = near_duplicates(table(spark, data_dir, "documents"))

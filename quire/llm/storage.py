@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from quire.runtime import scratch_path
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+def written(df: DataFrame, purpose: str, *partitions: str) -> DataFrame:
     """``df`` written as Parquet below ``spark.checkpoint.dir`` and read back.
 
     Like a checkpoint it survives lost executors and cuts the lineage; it is also
-    compressed, and its known size lets Spark choose between join strategies.
+    compressed, and its known size lets Spark choose between join strategies.  ``partitions`` name columns to store the rows by.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
