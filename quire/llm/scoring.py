@@ -1,12 +1,13 @@
 """Log probabilities of texts: a Katz backoff model over bytes, and a word-count baseline.
 
-The model predicts each byte of a lower-cased text, and its end, from the two
+The model predicts each byte of a lower-cased text, and its end, from up to four
 bytes before.  Counts of up to five are discounted by Good-Turing estimates; what
 that frees goes to unseen bytes in proportion to the next shorter context, with a
 backoff weight per context that makes its probabilities sum to one exactly.
 Counts, probabilities and weights are DataFrames, stored partitioned by order.
-There are at most 256 ** 3 of them whatever the corpus, so every task can hold
-them and evaluate each byte recursively.
+A gram is kept if it makes up a hundred-thousandth of the training bytes, so there
+are at most 100,000 of each order whatever the corpus, every task can hold them,
+and each byte is evaluated recursively from there.
 
 The baseline adds log10((c + 1) / (N + V + 1)) over a text's words and its end,
 where c is a token's training count, N all counts and V the distinct tokens.
@@ -32,7 +33,8 @@ from quire.llm.words import word_hashes
 from quire.llm.worker import kept
 from quire.sources.catalog import table
 
-ORDER = 3
+ORDER = 5
+KEPT_SHARE = 1e-5
 BEGIN, END = 0xFF, 0xFE  # bytes that no UTF-8 text holds
 END_WORD = 0  # stands for the end of a text among the word hashes
 DISCOUNTED = 5
@@ -40,30 +42,35 @@ FREQUENT_SHARE = 1e-6
 TEXTS_AT_ONCE = 300
 
 
-def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The three-byte codes of all texts in a row, one per predicted byte, and each text's number of them."""
+def _bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in a row with their begin and end marks, the places to predict, and each text's number of them."""
     raw = [(text or "").encode().lower() for text in texts]
-    data = np.frombuffer(b"".join(b"\xff\xff" + r + b"\xfe" for r in raw), np.uint8).astype(np.uint32)
-    codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    return codes[data[2:] != BEGIN], np.array([len(r) + 1 for r in raw])
+    data = np.frombuffer(b"".join(b"\xff" * (ORDER - 1) + r + b"\xfe" for r in raw), np.uint8)
+    return data, np.flatnonzero(data != BEGIN), np.array([len(r) + 1 for r in raw])
+
+
+def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of ``ORDER`` bytes, one for every predicted byte, and their counts."""
+    data, places, _ = _bytes(texts)
+    codes = np.zeros(len(places), np.int64)
+    for back in range(ORDER - 1, -1, -1):
+        codes = codes << 8 | data[places - back]
+    return np.unique(codes, return_counts=True)
 
 
 def _count(docs: DataFrame) -> DataFrame:
-    """Counts of words (kind 0) and of three-byte codes (kind 1): kind, key, n."""
+    """Counts of words (kind 0) and of byte grams (kind 1): kind, key, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
             parts = [texts[i : i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE)]
             words = np.concatenate([word_hashes(part)[0] for part in parts] + [np.full(len(texts), END_WORD, np.uint64)])
-            grams = sum(np.bincount(_grams(part)[0], minlength=1 << 24) for part in parts)
-            for kind, (keys, n) in enumerate(
-                [np.unique(words, return_counts=True), (np.flatnonzero(grams), grams[np.flatnonzero(grams)])]
-            ):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), kind)), pa.array(keys.astype(np.uint64).view(np.int64)), pa.array(n)],
-                    names=["kind", "key", "n"],
-                )
+            counted = [(0, np.unique(words, return_counts=True)), *((1, _grams(part)) for part in parts)]
+            kinds = np.repeat([kind for kind, _ in counted], [len(keys) for _, (keys, _) in counted])
+            keys = np.concatenate([keys.astype(np.uint64).view(np.int64) for _, (keys, _) in counted])
+            n = np.concatenate([n for _, (_, n) in counted])
+            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys), pa.array(n)], names=["kind", "key", "n"])
 
     found = docs.select(docs["text"]).mapInArrow(run, "kind long, key long, n long")
     return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
@@ -84,7 +91,7 @@ def _discounted(counts: DataFrame) -> Column:
 
 
 def backoff_tables(grams: DataFrame) -> DataFrame:
-    """From counts of three-byte codes (key, n): order, gram, p and, for each context, backoff weights.
+    """From counts of byte grams (key, n): order, gram, p and, for each context, backoff weights.
 
     Rows with ``p`` give the probability of a gram's last byte after the others.  Rows with
     ``weight`` are contexts: unseen bytes have the weight times their probability in the
@@ -97,16 +104,16 @@ def backoff_tables(grams: DataFrame) -> DataFrame:
     tables = lower.select(F.lit(1).alias("order"), "gram", "p", F.lit(None).cast("double").alias("weight"))
     for order in range(2, ORDER + 1):
         counts = grams.groupBy((F.col("key") % 256**order).alias("gram")).agg(F.sum("n").alias("n"))
-        rows = counts.select(
-            "gram", "n", _discounted(counts).alias("held"), F.expr("gram div 256").alias("context"),
-            (F.col("gram") % 256 ** (order - 1)).alias("shorter"),
-        ).join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter")
+        context = F.expr("gram div 256").alias("context")
         # One more than the context's count, so that something is always left for unseen bytes.
-        sums = rows.groupBy("context").agg(
-            (F.sum("n") + 1).alias("all"), F.sum("held").alias("held_all"), F.sum("below").alias("below_all")
-        )
-        weights = sums.select("context", ((1 - F.col("held_all") / F.col("all")) / (1 - F.col("below_all"))).alias("weight"))
-        lower = rows.join(sums.select("context", "all"), "context").select("gram", (F.col("held") / F.col("all")).alias("p"))
+        totals = counts.groupBy(context).agg((F.sum("n") + 1).alias("all"))
+        rows = counts.where(F.col("n") >= KEPT_SHARE * total).select(
+            "gram", _discounted(counts).alias("held"), context, (F.col("gram") % 256 ** (order - 1)).alias("shorter")
+        ).join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter")
+        rows = rows.join(totals, "context")
+        freed = 1 - F.sum(F.col("held") / F.col("all"))
+        weights = rows.groupBy("context").agg((freed / (1 - F.sum("below"))).alias("weight"))
+        lower = written(rows.select("gram", (F.col("held") / F.col("all")).alias("p")), "backoff-order")
         tables = tables.unionByName(
             lower.select(F.lit(order).alias("order"), "gram", "p", F.lit(None).cast("double").alias("weight"))
         ).unionByName(
@@ -116,10 +123,10 @@ def backoff_tables(grams: DataFrame) -> DataFrame:
 
 
 class BackoffModel:
-    """The stored tables, evaluated: log10 probabilities of a byte after up to two others."""
+    """The stored tables, evaluated: log10 probabilities of a byte after the bytes before it."""
 
     def __init__(self, tables: DataFrame):
-        rows = tables.toPandas()
+        rows = tables.toPandas().sort_values(["order", "gram"])
         self._key = hash((len(rows), float(rows["p"].sum()), float(rows["weight"].sum())))
         pick = lambda part, value: (part["gram"].to_numpy(np.int64), np.log10(part[value].to_numpy()).astype(np.float32))
         self._seen, self._weights = {}, {}
@@ -127,26 +134,37 @@ class BackoffModel:
             self._seen[int(order)] = pick(part[part["p"].notna()], "p")
             self._weights[int(order)] = pick(part[part["weight"].notna()], "weight")
 
-    def _all(self, order: int) -> np.ndarray:
-        """Every byte's value after every context of ``order - 1`` bytes."""
-        if order == 0:
-            return np.zeros(1, np.float32)
-        shorter = self._all(order - 1)
-        weights = np.zeros(256 ** (order - 1), np.float32)
-        at, value = self._weights[order]
-        weights[at] = value
-        # The context without its first byte repeats with every first byte.
-        values = np.tile(shorter, 256**order // len(shorter)) if order > 1 else np.zeros(256, np.float32)
-        values += np.repeat(weights, 256) if order > 1 else 0
-        at, value = self._seen[order]
-        values[at] = value
-        return values
+    def _levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For contexts of 0, 1, ... bytes: how to reach them from the next shorter one, and their values.
+
+        A context is a row number, 0 if it is not kept.  ``steps[shorter, byte before it]`` gives
+        the row, and ``values[row]`` the next byte's log probabilities, backed off where unseen.
+        """
+        values = np.zeros((2, 256), np.float32)
+        values[1] = self._seen[1][1]
+        levels, known = [(np.zeros((1, 1), np.int32), values)], np.zeros(1, np.int64)
+        for order in range(2, ORDER + 1):
+            contexts, weights = self._weights[order]
+            shorter = 1 + np.searchsorted(known, contexts % 256 ** (order - 2))
+            steps = np.zeros((len(known) + 1, 256), np.int32)
+            steps[shorter, contexts // 256 ** (order - 2)] = np.arange(1, len(contexts) + 1)
+            grams, seen = self._seen[order]
+            longer = np.vstack([np.zeros((1, 256), np.float32), values[shorter] + weights[:, None]])
+            longer[1 + np.searchsorted(contexts, grams // 256), grams % 256] = seen
+            levels.append((steps, longer))
+            known, values = contexts, longer
+        return levels
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """log10 of each text's probability."""
-        values = kept(("backoff", self._key), lambda: self._all(ORDER))
-        codes, sizes = _grams(texts)
-        return np.add.reduceat(values[codes], np.cumsum(sizes) - sizes, dtype=np.float64)
+        levels = kept(("backoff", self._key), self._levels)
+        data, places, sizes = _bytes(texts)
+        row = np.ones(len(places), np.int32)
+        scores = levels[0][1][1][data[places]]
+        for back, (steps, values) in enumerate(levels[1:], 1):
+            row = steps[row, data[places - back]]
+            scores = np.where(row > 0, values[row, data[places]], scores)
+        return np.add.reduceat(scores, np.cumsum(sizes) - sizes, dtype=np.float64)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, *keep: Column) -> DataFrame:
