@@ -75,14 +75,17 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
     return (front < 0) | (front + F.greatest(same(F.reverse(a), F.reverse(b)), F.lit(0)) >= longest - 1)
 
 
-def _without_near_partner_removed(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def _with_possible_partner(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """The lines (line, place, words) of which some other line shares a half."""
     halves = firsts.where(F.size("halves") > 0).select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
     candidates = written(halves.join(shared, "half", "left_semi").select("line").distinct(), "line-candidates")
     first_places = firsts.select("line", F.col("place").alias("first")).join(candidates, "line", "left_semi")
-    texts = lines.join(written(first_places, "line-places"), "line").where(F.col("place") == F.col("first"))
-    return written(texts.select("line", "place", "words").dropDuplicates(["line"]), "line-texts")
+    # As one string a line is a third of the size that its words have in an array.
+    joined = lines.select("line", "place", F.array_join("words", " ").alias("text"))
+    texts = joined.join(written(first_places, "line-places"), "line").where(F.col("place") == F.col("first"))
+    distinct = texts.select("line", "place", "text").dropDuplicates(["line"])
+    return written(distinct.select("line", "place", F.split("text", " ").alias("words")), "line-texts")
 
 
 def near_repeats(texts: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_word
         .select("line", "first.*"),
         "line-firsts",
     )
-    near = near_repeats(_without_near_partner_removed(lines, firsts))
+    near = near_repeats(_with_possible_partner(lines, firsts))
     kept = (
         firsts.join(near, "line", "left_anti")
         .groupBy(F.col("place.owner").alias("_owner"))

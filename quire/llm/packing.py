@@ -30,7 +30,7 @@ from quire.llm.tokens import encoder, tokenizer_json
 from quire.sources.catalog import table
 
 # Documents in a group that is packed as one; each group ends with a few half-full windows.
-GROUP_DOCUMENTS = 50_000
+GROUP_DOCUMENTS = 10_000
 
 
 class RoomTree:
