@@ -24,6 +24,7 @@ from pyspark.sql.functions import pandas_udf
 
 from quire.functions.text import java_trim
 from quire.runtime import collect_bounded, freeze, has_at_most
+from quire.worker import kept
 
 # Whitespace skipped between words: space, tab, LF, VT, FF, CR.
 SEGMENT_SPACE = " \t\n\x0b\x0c\r"
@@ -87,15 +88,12 @@ def clean_dictionary(dictionary: DataFrame, word_col: str = "word") -> DataFrame
     )
 
 
-_INDEX_CACHE: dict[str, WordIndex] = {}
-
-
 def segmenter(dictionary: DataFrame, word_col: str = "word"):
     """A function from a string column to its segmented text.
 
     The cleaned dictionary is collected once (it must hold at most
-    ``MAX_DICTIONARY_WORDS`` words) and broadcast; each executor builds its
-    index once per broadcast and reuses it across batches.
+    ``MAX_DICTIONARY_WORDS`` words) and broadcast; each Python worker builds its
+    index once and reuses it across batches.
     """
     spark = dictionary.sparkSession
     rows = collect_bounded(clean_dictionary(dictionary, word_col), MAX_DICTIONARY_WORDS, "dictionary")
@@ -104,12 +102,11 @@ def segmenter(dictionary: DataFrame, word_col: str = "word"):
 
     @pandas_udf("string")
     def _segment(texts: pd.Series) -> pd.Series:
-        index = _INDEX_CACHE.get(key)
-        if index is None:
-            index = WordIndex(shipped.value)
-            _INDEX_CACHE.clear()
-            _INDEX_CACHE[key] = index
-        return texts.map(index.segment)
+        indexes = kept("segmenter", dict)  # of the latest dictionary only
+        if key not in indexes:
+            indexes.clear()
+            indexes[key] = WordIndex(shipped.value)
+        return texts.map(indexes[key].segment)
 
     def apply(col: Column) -> Column:
         return _segment(col)

@@ -24,11 +24,10 @@ BLOCK_TAGS = (
 
 # Script and style bodies and comments are invisible; an unclosed one runs to the end.
 _INVISIBLE = (
-    r"(?is)<script\b.*?(?:</script\s*>|\z)"
-    r"|<style\b.*?(?:</style\s*>|\z)"
+    r"(?is)<(script|style)(?=[\s/>\\]).*?(?:</\1(?=[\s/>])[^>]*>|\z)"
     r"|<!--.*?(?:-->|\z)"
 )
-_BLOCK = r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")(?![a-z0-9])[^>]*>"
+_BLOCK = r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")(?=[\s/>\\])[^>]*>"
 _ANY_TAG = r"</?[A-Za-z][^>]*>"
 _HTML_SPACE = r"[ \t\r\n\f]+"
 _HTML_SPACE_TRIM = r"^[ \t\r\n\f]+|[ \t\r\n\f]+\z"

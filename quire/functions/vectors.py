@@ -18,20 +18,19 @@ QUANT_SCALE = 100_000
 
 
 def quantize(vec: Column, scale: int = QUANT_SCALE, offset: float = 0.0) -> Column:
-    """Each component as a double, plus ``offset``, times ``scale``, truncated toward zero."""
+    """Each component as a double, plus ``offset``, times ``scale``, truncated toward zero.
+
+    A component that no 64-bit integer can hold (NaN, infinite or too large) becomes null.
+    """
     def one(x):
         v = x.cast("double")
         if offset:
             v = v + F.lit(float(offset))
-        return (v * F.lit(float(scale))).cast("bigint")
+        return (v * F.lit(float(scale))).try_cast("bigint")
 
     return F.transform(vec, one)
 
 
-def dequantize(q: Column, scale: int = QUANT_SCALE) -> Column:
-    return F.transform(q, lambda x: x.cast("double") / F.lit(float(scale)))
-
-
 def euclidean_distance(a: Column, b: Column) -> Column:
     """L2 distance between two double arrays; null when lengths differ."""
     def sq(x, y):

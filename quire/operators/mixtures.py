@@ -79,7 +79,7 @@ def label_keywords(tops: DataFrame, labels: DataFrame, id_col: str = "articleid"
     out = tops
     parts = []
     for i in range(n):
-        topic_i = F.element_at("top_topics", i + 1)
+        topic_i = F.try_element_at(F.col("top_topics"), F.lit(i + 1))
         label_i = table.select(F.col("_topic").alias(f"_t{i}"), F.col("_terms").alias(f"_l{i}"))
         out = out.withColumn(f"_k{i}", topic_i).join(label_i, F.col(f"_k{i}") == F.col(f"_t{i}"), "left")
         parts.append(F.col(f"_l{i}"))

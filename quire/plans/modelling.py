@@ -50,6 +50,10 @@ class Trained:
     train_seconds: float
 
 
+# Training documents in a partition; results depend on it, so it does not follow the cluster.
+DOCUMENTS_PER_PARTITION = 20_000
+
+
 def train(
     spark: SparkSession,
     root: str,
@@ -66,7 +70,10 @@ def train(
     stop = C.stopwords(spark, root)
     docs = C.training_documents(spark, root)
     # Read twice (vocabulary, then vectors): kept rather than re-tokenised.
-    tokens = features.document_tokens(docs, "line", stop, token_filter).persist()
+    # Fixed partitions in document order: the fitted model does not depend on the cluster's cores.
+    partitions = max(8, -(-docs.count() // DOCUMENTS_PER_PARTITION))
+    tokens = features.document_tokens(docs, "line", stop, token_filter)
+    tokens = tokens.repartition(partitions, "doc_id").sortWithinPartitions("doc_id").persist()
     counts = features.term_counts(tokens)
     vocab = features.build_vocabulary(counts, vocab_size).persist()
     prepared = time.time()
@@ -199,10 +206,15 @@ def train_and_publish(
     return published
 
 
-def saved_model_path(spark: SparkSession, root: str, algorithm: str = "em") -> str:
-    """Train with the publishing settings and save the scoring model; returns its path."""
+def saved_model_path(spark: SparkSession, root: str, algorithm: str = "em", path: str | None = None) -> str:
+    """Train with the publishing settings and save the scoring model (at ``path``); returns its path."""
     t = train(spark, root, algorithm, vocab_size=100_000)
-    return save_scorer(t, scratch_path(spark, "model"))
+    return save_scorer(t, path or scratch_path(spark, "model"))
+
+
+def scoring_model(spark: SparkSession, root: str, model_path: str | None = None) -> PipelineModel:
+    """The model saved at ``model_path``; without one, a model trained and saved now."""
+    return PipelineModel.load(model_path or saved_model_path(spark, root))
 
 
 def save_model(spark: SparkSession, root: str) -> DataFrame:
@@ -217,9 +229,9 @@ def save_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def load_model(spark: SparkSession, root: str) -> DataFrame:
+def load_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Load a saved model; returns its vocabulary ``term``, ``term_id`` as seen by the scorer."""
-    model = PipelineModel.load(saved_model_path(spark, root))
+    model = scoring_model(spark, root, model_path)
     return TM.model_vocabulary(spark, model)
 
 
@@ -229,15 +241,17 @@ def score_corpus(model: PipelineModel, spark: SparkSession, root: str) -> DataFr
     return TM.infer_topics(model, docs).select("path", "line_no", "doc_id", "theta")
 
 
-def infer_archive_topics(spark: SparkSession, root: str) -> DataFrame:
+def infer_archive_topics(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Keyed archive corpus scored with a saved (reloaded) model."""
-    model = PipelineModel.load(saved_model_path(spark, root))
+    model = scoring_model(spark, root, model_path)
     return score_corpus(model, spark, root)
 
 
-def score_history(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+def score_history(
+    spark: SparkSession, root: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Score the whole keyed archive with a saved model; store a table and ``(id,[...])`` lines."""
-    model = PipelineModel.load(saved_model_path(spark, root))
+    model = scoring_model(spark, root, model_path)
     scored = score_corpus(model, spark, root).select("doc_id", "theta")
     target = (output_dir or scratch_path(spark, "history")).rstrip("/")
     stored = write_parquet(scored, f"{target}/table")
@@ -262,13 +276,15 @@ def train_and_score(
     return scored
 
 
-def score_articles(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+def score_articles(
+    spark: SparkSession, root: str, location: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Raw HTML articles to mixtures with their app, appended to the article mixture table.
 
     The model is loaded once per job; ``location`` is a ``jdbc:`` URL or a
     Parquet folder (default: a fresh folder).
     """
-    model = PipelineModel.load(saved_model_path(spark, root))
+    model = scoring_model(spark, root, model_path)
     scored = score_article_rows(model, table(spark, root, "articles"), table(spark, root, "seg_dictionary"))
     jdbc.append_rows(scored, location or scratch_path(spark, "article-mixtures"), "art_distri_on_topic")
     return scored

@@ -22,7 +22,7 @@ from quire.operators.articles import article_text
 from quire.operators.mixtures import has_weight, label_keywords, top_topics_expr
 from quire.plans import modelling
 from quire.plans.neighbors import NEIGHBOURS, distance_col, usable_mixtures
-from quire.runtime import scratch_path, spread
+from quire.runtime import freeze, scratch_path, spread
 from quire.sinks.files import write_parquet
 from quire.sources import jdbc
 from quire.sources.catalog import table
@@ -85,21 +85,23 @@ def with_keywords(recommended: DataFrame, queries: DataFrame, labels: DataFrame)
     )
 
 
-def _inputs(spark: SparkSession, root: str):
-    model = PipelineModel.load(modelling.saved_model_path(spark, root))
+def _inputs(spark: SparkSession, root: str, model_path: str | None = None):
+    model = modelling.scoring_model(spark, root, model_path)
     queries = request_mixtures(model, table(spark, root, "article_requests"), table(spark, root, "seg_dictionary"))
+    # The search and the keywords both read them: cleaned, segmented and scored once.
+    queries = freeze(queries)
     return queries, usable_mixtures(spark, root)
 
 
-def recommend(spark: SparkSession, root: str) -> DataFrame:
+def recommend(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Five nearest archived articles of every requested article, with ``{id:n1,...,n5}``."""
-    queries, points = _inputs(spark, root)
+    queries, points = _inputs(spark, root, model_path)
     return neighbours_of_requests(queries, points)
 
 
-def recommend_with_keywords(spark: SparkSession, root: str) -> DataFrame:
+def recommend_with_keywords(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Nearest archived articles plus topic keywords of every request, as ``n1,...,n5:words``."""
-    queries, points = _inputs(spark, root)
+    queries, points = _inputs(spark, root, model_path)
     return with_keywords(neighbours_of_requests(queries, points), queries, table(spark, root, "topics_5word"))
 
 
@@ -108,7 +110,9 @@ def replace_recommendations(spark: SparkSession, root: str, location: str | None
 
     Over JDBC the table is truncated, then filled; a failed insert raises.
     """
-    rows = recommend(spark, root).select("recommend_article").distinct()
+    # An article requested with different contents keeps the result of its last request.
+    last = recommend(spark, root).groupBy("articleid").agg(F.max_by("recommend_article", "request_id").alias("recommend_article"))
+    rows = last.select("recommend_article")
     target = location or scratch_path(spark, "recommend-article")
     jdbc.replace_rows(rows, target, "recommend_article")
     return jdbc.read_table(spark, target, "recommend_article")

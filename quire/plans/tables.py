@@ -16,7 +16,7 @@ from quire.operators.articles import article_text, latest_article_versions
 from quire.operators.mixtures import dedupe_by_id, render_theta
 from quire.plans import modelling
 from quire.plans.corpus import keyed_corpus
-from quire.runtime import collect_bounded, scratch_path
+from quire.runtime import collect_bounded, freeze, scratch_path
 from quire.sinks.files import write_corpus
 from quire.sources import jdbc
 from quire.sources.catalog import table
@@ -67,11 +67,11 @@ def read_article_id_range(
 
 
 def append_latest_versions(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Append the current version of every article to a table; returns the rows added, read back."""
-    rows = latest_article_versions(table(spark, root, "articles"))
+    """Append the current version of every article to a table; returns the rows added."""
+    rows = freeze(latest_article_versions(table(spark, root, "articles")))
     target = location or scratch_path(spark, "articles-copy")
     jdbc.append_rows(rows, target, "articles")
-    return jdbc.read_table(spark, target, "articles")
+    return rows
 
 
 def write_keyed_corpus(spark: SparkSession, root: str, keyed: bool = True, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +127,7 @@ def upsert_article_topics(
     ``target`` is the existing table (a Parquet folder; absent means empty);
     the merged table is written to ``output_dir`` and returned read back.
     """
-    model = PipelineModel.load(modelling.saved_model_path(spark, root))
+    model = modelling.scoring_model(spark, root)
     updates = scored_latest_versions(model, table(spark, root, "articles"), table(spark, root, "seg_dictionary"))
     if target:
         current = spark.read.parquet(target)

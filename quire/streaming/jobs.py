@@ -28,7 +28,6 @@ from quire.plans.recommend import neighbours_of_requests, request_mixtures, with
 from quire.runtime import freeze, scratch_path
 from quire.sources.catalog import table
 
-FILES_PER_BATCH = 1
 RECOMMENDATION_SCHEMA = (
     "request_id bigint, articleid bigint, neighbours string, keywords string, result string, batch_id bigint"
 )
@@ -43,15 +42,24 @@ def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` of the folder as a file stream (files named ``NAME.parquet`` in that folder)."""
-    schema = table(spark, root, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(root)
-    )
+def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name`` as a file stream: all files of the folder ``NAME.parquet``, or that single file."""
+    reader = spark.readStream.schema(table(spark, root, name).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _model_of_stream(spark: SparkSession, root: str, work: str, model_path: str | None) -> PipelineModel:
+    """The given model, else the one that the stream's work folder keeps from its first start."""
+    own = f"{work}/model"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{own}/metadata/_SUCCESS")
+    if not model_path and not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        modelling.saved_model_path(spark, root, path=own)
+    return PipelineModel.load(model_path or own)
 
 
 def score_articles_stream(
@@ -69,10 +77,12 @@ def score_articles_stream(
     )
 
 
-def stream_score_articles(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def stream_score_articles(
+    spark: SparkSession, root: str, work_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Score the article table as a stream until it is consumed; returns the sink's rows."""
     work = (work_dir or scratch_path(spark, "stream-score")).rstrip("/")
-    model = PipelineModel.load(modelling.saved_model_path(spark, root))
+    model = _model_of_stream(spark, root, work, model_path)
     query = score_articles_stream(
         model, _stream(spark, root, "articles"), table(spark, root, "seg_dictionary"), f"{work}/sink", f"{work}/checkpoint"
     )
@@ -111,10 +121,12 @@ def recommend_requests_stream(
     )
 
 
-def stream_recommend_requests(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def stream_recommend_requests(
+    spark: SparkSession, root: str, work_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Answer the request table as a stream until it is consumed; returns the sink's rows."""
     work = (work_dir or scratch_path(spark, "stream-recommend")).rstrip("/")
-    model = PipelineModel.load(modelling.saved_model_path(spark, root))
+    model = _model_of_stream(spark, root, work, model_path)
     archive_points = freeze(usable_mixtures(spark, root).select("id", "vec"))
     query = recommend_requests_stream(
         model,
