@@ -40,6 +40,7 @@ END_WORD = 0  # stands for the end of a text among the word hashes
 DISCOUNTED = 5
 FREQUENT_SHARE = 1e-6
 TEXTS_AT_ONCE = 300
+ROWS_HELD = 2_000_000  # counts of byte grams that a task holds before it merges them
 
 
 def _bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,6 +59,12 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(codes, return_counts=True)
 
 
+def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several (keys, counts) as one."""
+    keys, which = np.unique(np.concatenate([keys for keys, _ in counts]), return_inverse=True)
+    return keys, np.bincount(which, np.concatenate([n for _, n in counts])).astype(np.int64)
+
+
 def _count(docs: DataFrame) -> DataFrame:
     """Counts of words (kind 0) and of byte grams (kind 1): kind, key, n."""
 
@@ -65,11 +72,17 @@ def _count(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts = batch.column(0).to_pylist()
             parts = [texts[i : i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE)]
-            words = np.concatenate([word_hashes(part)[0] for part in parts] + [np.full(len(texts), END_WORD, np.uint64)])
-            counted = [(0, np.unique(words, return_counts=True)), *((1, _grams(part)) for part in parts)]
-            kinds = np.repeat([kind for kind, _ in counted], [len(keys) for _, (keys, _) in counted])
-            keys = np.concatenate([keys.astype(np.uint64).view(np.int64) for _, (keys, _) in counted])
-            n = np.concatenate([n for _, (_, n) in counted])
+            words = [np.unique(word_hashes(part)[0], return_counts=True) for part in parts]
+            words.append((np.array([END_WORD], np.uint64), np.array([len(texts)])))
+            grams: list[tuple[np.ndarray, np.ndarray]] = []
+            for part in parts:
+                grams.append(_grams(part))
+                if sum(len(keys) for keys, _ in grams) > ROWS_HELD:
+                    grams = [_merged(grams)]
+            (word_keys, word_n), (gram_keys, gram_n) = _merged(words), _merged(grams)
+            kinds = np.repeat([0, 1], [len(word_keys), len(gram_keys)])
+            keys = np.concatenate([word_keys.view(np.int64), gram_keys])
+            n = np.concatenate([word_n, gram_n])
             yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys), pa.array(n)], names=["kind", "key", "n"])
 
     found = docs.select(docs["text"]).mapInArrow(run, "kind long, key long, n long")
