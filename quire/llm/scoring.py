@@ -1,18 +1,21 @@
-"""Log probabilities of texts: a Katz backoff model over bytes, and a word-count baseline.
-
-The model predicts each byte of a lower-cased text, and its end, from up to four
-bytes before.  Counts of up to five are discounted by Good-Turing estimates; what
-that frees goes to unseen bytes in proportion to the next shorter context, with a
-backoff weight per context that makes its probabilities sum to one exactly.
-Counts, probabilities and weights are DataFrames, stored partitioned by order.
-A gram is kept if it makes up a hundred-thousandth of the training bytes, so there
-are at most 100,000 of each order whatever the corpus, every task can hold them,
-and each byte is evaluated recursively from there.
+"""Log probabilities of texts: a Katz backoff model over words, and a word-count baseline.
+
+The model predicts each word of a lower-cased text, and its end, from the word
+before.  Counts of up to five are discounted by Good-Turing estimates, and pairs
+seen once are left to backoff.  What that frees goes to the words not seen after
+a context, in proportion to their own probability, with a backoff weight per
+context that makes its probabilities sum to one exactly.  All words never seen in
+training count as one word.
+
+The tables of words and pairs grow with the corpus and are never gathered in one
+place: texts are joined with them.  As a text's probability is a product, it is
+evaluated as if every word were backed off to, and each pair that the model
+knows adds its correction.  Only entries that make up a millionth of the training
+tokens or more (a million words and a million pairs at most) are looked up in the
+tasks, so no key of the join is hot.
 
 The baseline adds log10((c + 1) / (N + V + 1)) over a text's words and its end,
 where c is a token's training count, N all counts and V the distinct tokens.
-Words that make up a millionth of the training tokens or more (a million words at
-most) are looked up in the tasks; the others are joined with the count table.
 
 Edge cases: a null or empty text is its end alone; repeated rows and null ids are
 scored one by one; without training documents all counts are zero.
@@ -31,211 +34,161 @@ from pyspark.sql import functions as F
 from quire.llm.storage import written
 from quire.llm.words import word_hashes
 from quire.sources.catalog import table
-from quire.worker import kept
 
-ORDER = 5
-KEPT_SHARE = 1e-5
-BEGIN, END = 0xFF, 0xFE  # bytes that no UTF-8 text holds
-END_WORD = 0  # stands for the end of a text among the word hashes
+END = 1  # stands for the end of a text, and for what comes before its first word, among the word hashes
+ALONE = 0  # in the place of a pair's second word: a count of the first word itself
 DISCOUNTED = 5
 FREQUENT_SHARE = 1e-6
 TEXTS_AT_ONCE = 300
-ROWS_HELD = 2_000_000  # counts of byte grams that a task holds before it merges them
+ROWS_HELD = 2_000_000  # counts that a task holds before it passes them on
+
+
+def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words and ends in a row, the token before each, and each text's number of them."""
+    words, sizes = word_hashes(texts)
+    tokens = np.insert(words, np.cumsum(sizes), np.uint64(END))
+    return tokens, np.concatenate([[np.uint64(END)], tokens[:-1]]), sizes + 1
 
 
-def _bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in a row with their begin and end marks, the places to predict, and each text's number of them."""
-    raw = [(text or "").encode().lower() for text in texts]
-    data = np.frombuffer(b"".join(b"\xff" * (ORDER - 1) + r + b"\xfe" for r in raw), np.uint8)
-    return data, np.flatnonzero(data != BEGIN), np.array([len(r) + 1 for r in raw])
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first ^ (second << np.uint64(1) | second >> np.uint64(63))
 
 
-def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes of ``ORDER`` bytes, one for every predicted byte, and their counts."""
-    data, places, _ = _bytes(texts)
-    codes = np.zeros(len(places), np.int64)
-    for back in range(ORDER - 1, -1, -1):
-        codes = codes << 8 | data[places - back]
-    return np.unique(codes, return_counts=True)
+def _pair_key(first: str, second: str) -> Column:
+    """The same key as a column."""
+    return F.col(first).bitwiseXOR(F.shiftleft(second, 1).bitwiseOR(F.shiftrightunsigned(second, 63)))
 
 
-def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Several (keys, counts) as one."""
-    keys, which = np.unique(np.concatenate([keys for keys, _ in counts]), return_inverse=True)
-    return keys, np.bincount(which, np.concatenate([n for _, n in counts])).astype(np.int64)
+def _merged(counts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Several (first, second, n) as one."""
+    first, second, n = (np.concatenate(column) for column in zip(*counts))
+    _, at, which = np.unique(_pair_keys(first, second), return_index=True, return_inverse=True)
+    return first[at], second[at], np.bincount(which, n).astype(np.int64)
 
 
-def _count(docs: DataFrame) -> DataFrame:
-    """Counts of words (kind 0) and of byte grams (kind 1): kind, key, n."""
+def ngram_counts(docs: DataFrame) -> DataFrame:
+    """How often each word (second is 0) and each pair of neighbours occurs: first, second, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            parts = [texts[i : i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE)]
-            words = [np.unique(word_hashes(part)[0], return_counts=True) for part in parts]
-            words.append((np.array([END_WORD], np.uint64), np.array([len(texts)])))
-            grams: list[tuple[np.ndarray, np.ndarray]] = []
-            for part in parts:
-                grams.append(_grams(part))
-                if sum(len(keys) for keys, _ in grams) > ROWS_HELD:
-                    grams = [_merged(grams)]
-            (word_keys, word_n), (gram_keys, gram_n) = _merged(words), _merged(grams)
-            kinds = np.repeat([0, 1], [len(word_keys), len(gram_keys)])
-            keys = np.concatenate([word_keys.view(np.int64), gram_keys])
-            n = np.concatenate([word_n, gram_n])
-            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys), pa.array(n)], names=["kind", "key", "n"])
-
-    found = docs.select(docs["text"]).mapInArrow(run, "kind long, key long, n long")
-    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                tokens, before, _ = _tokens(texts[i : i + TEXTS_AT_ONCE])
+                once = np.ones(len(tokens), np.int64)
+                held.append(_merged([(tokens, np.full(len(tokens), ALONE, np.uint64), once), (before, tokens, once)]))
+                if sum(len(first) for first, _, _ in held) > ROWS_HELD:
+                    held = [_merged(held)]
+                    if len(held[0][0]) > ROWS_HELD // 2:
+                        yield rows(held.pop())
+        if held:
+            yield rows(_merged(held))
+
+    def rows(counts: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in counts], names=["first", "second", "n"])
+
+    found = docs.select(docs["text"]).mapInArrow(run, "first long, second long, n long")
+    return found.groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
 def _discounted(counts: DataFrame) -> Column:
-    """Katz's discounted count of ``n``, from how many grams occur once, twice, and so on."""
+    """Good-Turing's count for ``n``, from how many entries occur once, twice, and so on."""
     found = dict(counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
-    n = F.col("n").cast("double")
-    value = n
-    often = (DISCOUNTED + 1) * found.get(DISCOUNTED + 1, 0) / max(found.get(1, 0), 1)
+    value = F.col("n").cast("double")
     for r in range(1, DISCOUNTED + 1):
-        if found.get(r) and often < 1:
-            share = ((r + 1) * found.get(r + 1, 0) / (r * found[r]) - often) / (1 - often)
-            if 0 < share < 1:
-                value = F.when(F.col("n") == r, r * share).otherwise(value)
+        estimate = (r + 1) * found.get(r + 1, 0) / found.get(r, 1)
+        if 0 < estimate < r:
+            value = F.when(F.col("n") == r, estimate).otherwise(value)
     return value
 
 
-def backoff_tables(grams: DataFrame) -> DataFrame:
-    """From counts of byte grams (key, n): order, gram, p and, for each context, backoff weights.
+def backoff_tables(counts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """The model from ``ngram_counts``: words, pairs, and the probability of an unknown word.
 
-    Rows with ``p`` give the probability of a gram's last byte after the others.  Rows with
-    ``weight`` are contexts: unseen bytes have the weight times their probability in the
-    context without its first byte.
+    ``words`` has word, n, p and the backoff ``weight`` of the word as a context; ``pairs``
+    has first, second, n, p (of the second word after the first) and p_alone (of the second word).
     """
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    singles = grams.groupBy((F.col("key") % 256).alias("gram")).agg(F.sum("n").alias("n"))
-    lower = grams.sparkSession.range(256).withColumnRenamed("id", "gram").join(singles, "gram", "left")
-    lower = lower.select("gram", ((F.coalesce("n", F.lit(0)) + 1) / (total + 256)).alias("p"))
-    tables = lower.select(F.lit(1).alias("order"), "gram", "p", F.lit(None).cast("double").alias("weight"))
-    for order in range(2, ORDER + 1):
-        counts = grams.groupBy((F.col("key") % 256**order).alias("gram")).agg(F.sum("n").alias("n"))
-        context = F.expr("gram div 256").alias("context")
-        # One more than the context's count, so that something is always left for unseen bytes.
-        totals = counts.groupBy(context).agg((F.sum("n") + 1).alias("all"))
-        rows = counts.where(F.col("n") >= KEPT_SHARE * total).select(
-            "gram", _discounted(counts).alias("held"), context, (F.col("gram") % 256 ** (order - 1)).alias("shorter")
-        ).join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter")
-        rows = rows.join(totals, "context")
-        freed = 1 - F.sum(F.col("held") / F.col("all"))
-        weights = rows.groupBy("context").agg((freed / (1 - F.sum("below"))).alias("weight"))
-        lower = written(rows.select("gram", (F.col("held") / F.col("all")).alias("p")), "backoff-order")
-        tables = tables.unionByName(
-            lower.select(F.lit(order).alias("order"), "gram", "p", F.lit(None).cast("double").alias("weight"))
-        ).unionByName(
-            weights.select(F.lit(order).alias("order"), F.col("context").alias("gram"), F.lit(None).cast("double").alias("p"), "weight")
-        )
-    return written(tables, "backoff-tables", "order")
-
-
-class BackoffModel:
-    """The stored tables, evaluated: log10 probabilities of a byte after the bytes before it."""
-
-    def __init__(self, tables: DataFrame):
-        rows = tables.toPandas().sort_values(["order", "gram"])
-        self._key = hash((len(rows), float(rows["p"].sum()), float(rows["weight"].sum())))
-        pick = lambda part, value: (part["gram"].to_numpy(np.int64), np.log10(part[value].to_numpy()).astype(np.float32))
-        self._seen, self._weights = {}, {}
-        for order, part in rows.groupby("order"):
-            self._seen[int(order)] = pick(part[part["p"].notna()], "p")
-            self._weights[int(order)] = pick(part[part["weight"].notna()], "weight")
-
-    def _levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For contexts of 0, 1, ... bytes: how to reach them from the next shorter one, and their values.
-
-        A context is a row number, 0 if it is not kept.  ``steps[shorter, byte before it]`` gives
-        the row, and ``values[row]`` the next byte's log probabilities, backed off where unseen.
-        """
-        values = np.zeros((2, 256), np.float32)
-        values[1] = self._seen[1][1]
-        levels, known = [(np.zeros((1, 1), np.int32), values)], np.zeros(1, np.int64)
-        for order in range(2, ORDER + 1):
-            contexts, weights = self._weights[order]
-            shorter = 1 + np.searchsorted(known, contexts % 256 ** (order - 2))
-            steps = np.zeros((len(known) + 1, 256), np.int32)
-            steps[shorter, contexts // 256 ** (order - 2)] = np.arange(1, len(contexts) + 1)
-            grams, seen = self._seen[order]
-            longer = np.vstack([np.zeros((1, 256), np.float32), values[shorter] + weights[:, None]])
-            longer[1 + np.searchsorted(contexts, grams // 256), grams % 256] = seen
-            levels.append((steps, longer))
-            known, values = contexts, longer
-        return levels
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """log10 of each text's probability."""
-        levels = kept(("backoff", self._key), self._levels)
-        data, places, sizes = _bytes(texts)
-        row = np.ones(len(places), np.int32)
-        scores = levels[0][1][1][data[places]]
-        for back, (steps, values) in enumerate(levels[1:], 1):
-            row = steps[row, data[places - back]]
-            scores = np.where(row > 0, values[row, data[places]], scores)
-        return np.add.reduceat(scores, np.cumsum(sizes) - sizes, dtype=np.float64)
-
-
-def score_texts(docs: DataFrame, training: DataFrame, *keep: Column) -> DataFrame:
+    alone = counts.where(F.col("second") == ALONE).select(F.col("first").alias("word"), "n")
+    total = alone.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Divided by one more than the count, here and below, so that something is left for what is unseen.
+    words = written(alone.withColumn("p", _discounted(alone) / (total + 1)), "backoff-words")
+    unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
+
+    repeated = counts.where((F.col("second") != ALONE) & (F.col("n") > 1))
+    second = words.select(F.col("word").alias("second"), F.col("p").alias("p_alone"))
+    held = written(repeated.withColumn("held", _discounted(repeated)).join(second, "second"), "backoff-pairs")
+    sums = held.groupBy(F.col("first").alias("word")).agg(F.sum("held").alias("held"), F.sum("p_alone").alias("below"))
+    weight = F.coalesce((1 - F.col("held") / (F.col("n") + 1)) / (1 - F.col("below")), F.lit(1.0))
+    words = written(words.join(sums, "word", "left").select("word", "n", "p", weight.alias("weight")), "backoff-words")
+    first = words.select(F.col("word").alias("first"), (F.col("n") + 1).alias("all"), "weight")
+    pairs = held.join(first, "first").select(
+        "first", "second", "n", (F.col("held") / F.col("all")).alias("p"), "p_alone", "weight"
+    )
+    return words, pairs, unknown
+
+
+def _terms(words: DataFrame, pairs: DataFrame, unknown: float) -> DataFrame:
+    """What each known word and pair adds to a text's scores: key, n, known, logs, gain."""
+    of_words = words.select(
+        F.col("word").alias("key"), "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("logs"),
+        F.log10(F.col("p") * F.col("weight") / unknown).alias("gain"),
+    )
+    of_pairs = pairs.select(
+        _pair_key("first", "second").alias("key"), "n", F.lit(0).alias("known"), F.lit(0.0).alias("logs"),
+        F.log10(F.col("p") / (F.col("p_alone") * F.col("weight"))).alias("gain"),
+    )
+    return of_words.unionByName(of_pairs)
+
+
+def score_texts(
+    docs: DataFrame, training: DataFrame, *keep: Column, frequent_share: float = FREQUENT_SHARE
+) -> DataFrame:
     """The columns ``keep`` of every document with n_tokens, n_known, train_tokens, base_score and score."""
-    counts = written(_count(training), "ngram-counts", "kind")
-    words = counts.where("kind = 0").select("key", "n")
+    words, pairs, unknown = backoff_tables(written(ngram_counts(training).where(f"second = {ALONE} or n > 1"), "ngram-counts"))
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = BackoffModel(backoff_tables(counts.where("kind = 1").select("key", "n")))
-    often = words.where(F.col("n") >= max(1, FREQUENT_SHARE * n_all)).toPandas().sort_values("key")
-    frequent, times = often["key"].to_numpy(np.int64), np.append(often["n"].to_numpy(np.int64), 0)
+    terms = written(_terms(words, pairs, unknown), "backoff-terms")
+    is_frequent = F.col("n") >= frequent_share * n_all
+    often = terms.where(is_frequent).toArrow().sort_by("key")
+    frequent, known, logs, gain = (
+        np.append(often.column(name).to_numpy(), 0) for name in ("key", "known", "logs", "gain")
+    )
+
+    chosen = docs.select(F.struct(*keep).alias("kept"), docs["text"])
+    names = ["n_tokens", "n_known", "logs", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(i, TEXTS_AT_ONCE)
-                texts = part.column(1).to_pylist()
-                hashes, sizes = word_hashes(texts)
-                of = np.repeat(np.arange(len(texts)), sizes)
-                hashes = np.append(hashes.view(np.int64), np.full(len(texts), END_WORD))
-                of = np.append(of, np.arange(len(texts)))
-                at = np.searchsorted(frequent, hashes)
-                at[at == len(frequent)] = -1
-                known = (frequent[at] == hashes) if len(frequent) else np.zeros(len(hashes), bool)
-                logs = np.bincount(of[known], np.log10(times[at[known]] + 1), len(texts))
-                n_known = np.bincount(of[known], minlength=len(texts))
-                yield rows(row + np.arange(len(texts)), -1 - np.arange(len(texts)), sizes + 1, n_known, logs,
-                           model.score(texts), part.column(0))
-                rare, order = hashes[~known], of[~known]
-                none = np.zeros(len(rare))
-                yield rows(row + order, rare, none.astype(int), none.astype(int), none, none, None)
-                row += len(texts)
-
-    chosen = docs.select(F.struct(*keep).alias("kept"), docs["text"])
-    kind = chosen.schema["kept"].dataType
-    names = ["row", "key", "n_tokens", "n_known", "logs", "score", "kept"]
-
-    def rows(row, key, n_tokens, n_known, logs, score, kept_) -> pa.RecordBatch:
-        from pyspark.sql.pandas.types import to_arrow_type
-
-        columns = [pa.array(np.asarray(c)) for c in (row, key, n_tokens, n_known, logs, score)]
-        columns.append(pa.nulls(len(row), to_arrow_type(kind)) if kept_ is None else kept_)
-        return pa.RecordBatch.from_arrays(columns, names=names)
-
-    fields = "row long, key long, n_tokens long, n_known long, logs double, score double"
-    found = chosen.mapInArrow(run, f"{fields}, kept {kind.simpleString()}")
-    looked_up = found.join(words.withColumnRenamed("n", "times"), "key", "left")
-    is_word = F.col("n_tokens") == 0
-    sums = looked_up.groupBy("row").agg(
-        F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.count_if(is_word & F.col("times").isNotNull())).alias("n_known"),
-        F.sum(F.when(is_word, F.log10(F.coalesce("times", F.lit(0)) + 1)).otherwise(F.col("logs"))).alias("logs"),
-        F.min("score").alias("score"),
-        F.first("kept", ignorenulls=True).alias("kept"),
+                tokens, before, sizes = _tokens(part.column(1).to_pylist())
+                keys = np.concatenate([tokens, _pair_keys(before, tokens)]).view(np.int64)
+                of = np.tile(np.repeat(np.arange(len(sizes)), sizes), 2)
+                at = np.searchsorted(frequent[:-1], keys)
+                found = (frequent[at] == keys) & (at < len(frequent) - 1)
+                total = lambda values: np.bincount(of[found], values[at[found]], len(sizes)).astype(float)
+                sums = [sizes, total(known).astype(np.int64), total(logs), total(gain) + sizes * np.log10(unknown)]
+                text = pa.StructArray.from_arrays([part.column(0), *map(pa.array, sums)], names=["kept", *names])
+                rows = row + np.arange(len(sizes))
+                # A text's own row has a key that no word has, spread like any other.
+                yield pa.RecordBatch.from_arrays([pa.array(-1 - rows), pa.array(rows), text], names=["key", "row", "text"])
+                rest = [pa.array(keys[~found]), pa.array(rows[of[~found]]), pa.nulls(int((~found).sum()), text.type)]
+                yield pa.RecordBatch.from_arrays(rest, names=["key", "row", "text"])
+                row += len(sizes)
+
+    kind = chosen.schema["kept"].dataType.simpleString()
+    text = f"struct<kept:{kind},n_tokens:bigint,n_known:bigint,logs:double,score:double>"
+    looked_up = chosen.mapInArrow(run, f"key long, row long, text {text}").join(
+        terms.where(~is_frequent).drop("n"), "key", "left"
+    )
+    both = lambda name, other: F.sum(F.coalesce(F.col(f"text.{name}"), F.col(other))).alias(name)
+    sums = looked_up.where("text is not null or known is not null").groupBy("row").agg(
+        F.first("text", ignorenulls=True).alias("text"), both("n_known", "known"), both("logs", "logs"), both("score", "gain")
     )
+    base = F.col("logs") - F.col("text.n_tokens") * F.log10(F.lit(float(n_all + n_distinct + 1)))
     return sums.select(
-        "kept.*", "n_tokens", "n_known", F.lit(n_all).cast("bigint").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(n_all + n_distinct + 1)))).alias("base_score"), "score",
+        "text.kept.*", "text.n_tokens", "n_known", F.lit(n_all).cast("bigint").alias("train_tokens"),
+        base.alias("base_score"), "score",
     )
 
 

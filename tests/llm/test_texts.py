@@ -128,11 +128,33 @@ def test_scores_equal_plain_python_and_the_model_is_normalised(spark):
     words = lambda text: (text or "").lower().split() + [None]
     counts = Counter(w for text in texts[:6] for w in words(text))
     n_all = sum(counts.values())
-    for r in scoring.score_texts(docs, docs.where("doc_id < 6"), F.col("doc_id")).collect():
-        own = words(texts[r.doc_id])
-        base = sum(math.log10((counts[w] + 1) / (n_all + len(counts) + 1)) for w in own)
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), n_all)
-        assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
-    grams = scoring._count(docs).where("kind = 1").select("key", "n")
-    for _, values in scoring.BackoffModel(scoring.backoff_tables(grams))._levels():
-        assert np.allclose((10.0 ** values[1:].astype(float)).sum(1), 1, atol=1e-5)
+    training = docs.where("doc_id < 6")
+    scores = {}
+    for share in (scoring.FREQUENT_SHARE, 0.2, 2.0):  # looked up in the tasks, partly joined, all joined
+        for r in scoring.score_texts(docs, training, F.col("doc_id"), frequent_share=share).collect():
+            own = words(texts[r.doc_id])
+            base = sum(math.log10((counts[w] + 1) / (n_all + len(counts) + 1)) for w in own)
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), n_all)
+            assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
+            assert math.isclose(scores.setdefault(r.doc_id, r.score), r.score, rel_tol=1e-9)
+
+    known, pairs, unknown = scoring.backoff_tables(scoring.ngram_counts(training))
+    known, after = {r.word: r for r in known.collect()}, defaultdict(dict)
+    for r in pairs.collect():
+        after[r.first][r.second] = r.p
+    assert math.isclose(sum(r.p for r in known.values()) + unknown, 1)
+    probability = lambda a, b: after[a].get(b) or known[a].weight * (known[b].p if b in known else unknown)
+    for word in known:
+        assert math.isclose(sum(probability(word, other) for other in [*known, None]), 1)
+    # The recursive definition, word by word, gives the same score as the joined corrections.
+    one, two = (int(h) for h in scoring._tokens(["the cat"])[0][:2].view(np.int64))
+    steps = [(scoring.END, one), (one, two), (two, scoring.END)]
+    only = spark.createDataFrame([(1, "the cat")], SCHEMA)
+    score = scoring.score_texts(only, training, F.col("doc_id")).first().score
+    assert math.isclose(score, sum(math.log10(probability(a, b)) for a, b in steps), rel_tol=1e-9)
+
+
+def test_scores_without_any_training_text(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], SCHEMA)
+    found = {r.doc_id: (r.n_tokens, r.n_known, r.base_score) for r in scoring.score_texts(docs, docs.where("false"), F.col("doc_id")).collect()}
+    assert found == {1: (3, 0, 0.0), 2: (1, 0, 0.0)}
