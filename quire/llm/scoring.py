@@ -181,15 +181,15 @@ def score_texts(
     looked_up = chosen.mapInArrow(run, f"key long, row long, text {text}").join(
         terms.where(~is_frequent).drop("n"), "key", "left"
     )
+    # Field by field, as single values are summed up in a hash table and whole structs would be sorted.
+    own = [F.first(F.col("text.kept")[c], ignorenulls=True).alias(c) for c in chosen.schema["kept"].dataType.names]
     both = lambda name, other: F.sum(F.coalesce(F.col(f"text.{name}"), F.col(other))).alias(name)
     sums = looked_up.where("text is not null or known is not null").groupBy("row").agg(
-        F.first("text", ignorenulls=True).alias("text"), both("n_known", "known"), both("logs", "logs"), both("score", "gain")
-    )
-    base = F.col("logs") - F.col("text.n_tokens") * F.log10(F.lit(float(n_all + n_distinct + 1)))
-    return sums.select(
-        "text.kept.*", "text.n_tokens", "n_known", F.lit(n_all).cast("bigint").alias("train_tokens"),
-        base.alias("base_score"), "score",
+        *own, F.max("text.n_tokens").alias("n_tokens"), both("n_known", "known"),
+        F.lit(n_all).cast("bigint").alias("train_tokens"), both("logs", "logs"), both("score", "gain"),
     )
+    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(n_all + n_distinct + 1)))
+    return sums.withColumn("logs", base).withColumnRenamed("logs", "base_score").drop("row")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from quire.runtime import scratch_path
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def written(df: DataFrame, purpose: str, *partitions: str) -> DataFrame:
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet below ``spark.checkpoint.dir`` and read back.
 
     Like a checkpoint it survives lost executors and cuts the lineage; it is also
-    compressed, and its known size lets Spark choose between join strategies.  ``partitions`` name columns to store the rows by.
+    compressed, and its known size lets Spark choose between join strategies.  What was
+    shuffled on the way is not read again, so it is removed from the executors' disks at once.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.partitionBy(*partitions).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
