@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quire.functions import text as T
 from quire.functions.segment import segment_table
 from quire.operators import articles as A
-from quire.runtime import scratch_path
+from quire.runtime import freeze, scratch_path
 from quire.sinks.files import write_lines
 from quire.sources.catalog import table
 
@@ -56,10 +56,9 @@ def prepare_corpus(
     Returns one row per article row with content: ``articleid``, ``text``.
     Nothing is deduplicated: every revision and repeated row is a document.
     """
-    docs = A.article_text(archive(spark, root), dictionary(spark, root), strip_latin)
+    docs = freeze(A.article_text(archive(spark, root), dictionary(spark, root), strip_latin))
     target = output_dir or scratch_path(spark, "corpus")
     line = F.concat(F.col("articleid").cast("string"), F.lit(","), F.col("text")) if keyed else F.col("text")
-    # Written once; the returned rows are recomputed from the same lineage.
     docs.select(line.alias("line")).write.mode("errorifexists").text(target)
     return docs
 
@@ -68,7 +67,7 @@ def prepare_training_corpus(
     spark: SparkSession, root: str, strip_latin: bool = True, output_dir: str | None = None
 ) -> DataFrame:
     """HTML articles to an unkeyed training corpus, one document per line (empty lines kept)."""
-    docs = A.article_text(archive(spark, root), dictionary(spark, root), strip_latin, keep=[])
+    docs = freeze(A.article_text(archive(spark, root), dictionary(spark, root), strip_latin, keep=[]))
     target = output_dir or scratch_path(spark, "training-corpus")
     docs.select("text").write.mode("errorifexists").text(target)
     return docs

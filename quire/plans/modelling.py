@@ -22,7 +22,7 @@ from quire.operators import topics as TM
 from quire.operators.articles import article_text
 from quire.operators.mixtures import rank_doc_topics, render_theta
 from quire.plans import corpus as C
-from quire.runtime import scratch_path
+from quire.runtime import freeze, scratch_path
 from quire.sinks.files import export_mixture_lines, write_parquet, write_report
 from quire.sources import jdbc
 from quire.sources.catalog import table
@@ -285,7 +285,7 @@ def score_articles(
     Parquet folder (default: a fresh folder).
     """
     model = scoring_model(spark, root, model_path)
-    scored = score_article_rows(model, table(spark, root, "articles"), table(spark, root, "seg_dictionary"))
+    scored = freeze(score_article_rows(model, table(spark, root, "articles"), table(spark, root, "seg_dictionary")))
     jdbc.append_rows(scored, location or scratch_path(spark, "article-mixtures"), "art_distri_on_topic")
     return scored
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from quire.plans import neighbors
+import numpy as np
+
+from quire.operators.knn import brute_force_knn, knn_join
+from quire.plans import archive, neighbors
 
 
 def test_approx_knn_laws_and_recall(spark, data_dir):
@@ -32,3 +35,19 @@ def test_approx_related_articles_excludes_self(spark, data_dir):
     exact = {(r.articleid, r.rank): r.distance for r in neighbors.related_articles(spark, root).collect()}
     assert rows and all(r.articleid != r.related_id for r in rows)
     assert all(r.distance >= exact[(r.articleid, r.rank)] - 1e-12 for r in rows)
+
+
+def test_exact_knn_with_large_components(spark):
+    vectors = np.random.default_rng(5).integers(-9_000_000, 9_000_000, (60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    points = spark.createDataFrame(rows, "id long, vec array<bigint>")
+    found = knn_join(points, points.toDF("query_id", "qvec"), k=3, exclude_self=True).collect()
+    assert sorted(map(tuple, found)) == brute_force_knn(vectors, range(60), vectors, range(60), 3, exclude_self=True)
+
+
+def test_prepared_corpus_returns_the_written_lines(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    docs = archive.prepare_corpus(spark, root, output_dir=str(tmp_path / "corpus")).collect()
+    lines = [r.value for r in spark.read.text(str(tmp_path / "corpus")).collect()]
+    assert sorted(lines) == sorted(f"{r.articleid},{r.text}" for r in docs)
+    assert len(docs) == archive.select_archived_articles(spark, root).count()
