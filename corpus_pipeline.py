@@ -25,9 +25,9 @@ def _quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier document has; those with nothing left go."""
+    """Documents without lines that an earlier document has; those without a word left go."""
     shorter = without_repeated_lines(docs)
-    return shorter.withColumn("n_chars", F.length("text").cast("bigint")).where(F.trim("text") != "")
+    return shorter.withColumn("n_chars", F.length("text").cast("bigint")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def _near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

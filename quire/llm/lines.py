@@ -16,8 +16,8 @@ Before that, lines without any partner are set aside: one edit leaves the first
 or the last half of a line intact, so a line whose halves both occur nowhere
 else has no near line.  Links are verified by their edit distance in words.
 
-Edge cases: lines of fewer than ``min_words`` words, blank lines included, always
-stay.  A null text stays null.  Documents keep their row even if no line is left.
+Edge cases: blank lines always stay, and lines of fewer than ``min_words_near``
+words go only if an earlier line is equal.  A null text stays null.  Documents keep their row even if no line is left.
 Rows alike in id and text are treated alike, so copies of whole rows both keep
 their lines.  Null ids come last in the order.  Other columns are carried along.
 """
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from quire.llm.storage import written
 from quire.sources.catalog import table
 
-MIN_WORDS = 5
 MIN_WORDS_NEAR = 10
 _BLANK = r"[\x20\x09-\x0D]+"
 
@@ -39,15 +38,15 @@ def _owner(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line that takes part: line (its hash), place (its rank among all lines) and words."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that has a word: line (its hash), place (its rank among all lines) and words."""
     last = F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1))
     exploded = docs.select(
         last.alias("doc"), _owner(docs).alias("owner"), F.posexplode(F.split(docs["text"], "\n")).alias("n", "text")
     )
     words = F.array_remove(F.split(F.lower("text"), _BLANK), "")
     placed = exploded.select(F.struct("doc", "owner", "n").alias("place"), words.alias("words"))
-    return placed.where(F.size("words") >= min_words).select(F.xxhash64("words").alias("line"), "place", "words")
+    return placed.where(F.size("words") > 0).select(F.xxhash64("words").alias("line"), "place", "words")
 
 
 def _halves(words: Column) -> Column:
@@ -115,9 +114,9 @@ def near_repeats(texts: DataFrame) -> DataFrame:
     return verified.select(later.alias("line")).distinct()
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_near: int = MIN_WORDS_NEAR) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words_near: int = MIN_WORDS_NEAR) -> DataFrame:
     """``docs`` with every repeated line removed from ``text``; all other columns as they were."""
-    lines = _lines(docs, min_words)
+    lines = _lines(docs)
     halves = F.when(F.size("words") >= min_words_near, _halves(F.col("words"))).otherwise(F.array().cast("array<bigint>"))
     firsts = written(
         lines.select("line", "place", halves.alias("halves"))
@@ -134,9 +133,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_word
     )
     carried = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_doc"), _owner(docs).alias("_owner"))
     joined = carried.join(kept, "_owner", "left")
-    short = lambda line: F.size(F.array_remove(F.split(line, _BLANK), "")) < min_words
+    blank = lambda line: ~line.rlike(r"[^\x20\x09-\x0D]")
     in_kept = lambda n: F.coalesce(F.array_contains("_kept", n), F.lit(False))
-    text = F.array_join(F.filter(F.split("_doc.text", "\n"), lambda line, n: in_kept(n) | short(line)), "\n")
+    text = F.array_join(F.filter(F.split("_doc.text", "\n"), lambda line, n: in_kept(n) | blank(line)), "\n")
     return joined.select(*[text.alias(c) if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns])
 
 

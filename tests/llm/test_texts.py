@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quire.llm import packing, privacy, scoring, simhash, tokens
 from quire.llm.decontamination import benchmark_passages, without_benchmark_passages
 from quire.llm.language import identify, train
@@ -82,7 +83,15 @@ def test_repeated_and_near_lines_go(spark):
         (7, "m a b c d e f g h i j k"), (None, "new words in a line\nx"),
     ]
     got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {1: rows[0][1], 2: "", 3: rows[2][1], 4: None, 5: "", 6: rows[5][1], 7: "", None: "x"}
+    assert got == {1: rows[0][1], 2: "", 3: rows[2][1], 4: None, 5: "", 6: rows[5][1], 7: "", None: ""}
+
+
+def test_exact_copies_leave_no_short_lines(spark):
+    text = "Title\n\none two three four five six\nThe end."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "the  END.\nnew")], SCHEMA)
+    got = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert got == {1: text, 2: "", 3: "new"}
+    assert {r.doc_id for r in corpus_pipeline._lines(spark, docs, "").collect()} == {1, 3}
 
 
 def test_benchmark_passages_are_found_and_clean_documents_stay(spark):
