@@ -3,24 +3,29 @@
 Every document gets five counts in one pass over its text.  Two fixed rules
 reject documents that are too short or mostly repetition.  Further rules
 compare a ratio with a cutoff, and the cutoffs are chosen, not guessed: on
-labelled documents, an exact binomial test asks for each stratum, ratio and
-candidate cutoff whether the share of good documents it would reject is
-certainly below the allowed risk.  Within a rule the cutoffs are tested from
-mild to strict and testing stops at the first failure (fixed-sequence
-testing), and the level is divided by the number of rules and strata
-(Bonferroni), so all chosen cutoffs hold together.  Where no cutoff is proven,
-or none singles out bad documents, the rule is off and the stratum keeps its
-documents.
+labelled documents, an exact binomial test asks whether the share of good
+documents that a set of cutoffs would reject is certainly below the allowed risk.
+The sets form one fixed sequence from mild to strict, each one cutoff stricter
+than the last, and testing stops at the first failure (fixed-sequence testing), so
+a stratum spends its level once and the whole risk is there for all rules
+together.  The level is divided by the number of strata (Bonferroni).  What is
+milder than a proven set rejects no more, so each rule then takes the best of its
+proven cutoffs, and is off where none singles out bad documents.
+
+A stratum with too few good documents to prove anything is pooled with the others
+of its kind, and these with the next larger stratum if they are still too few.
+The risk then holds for the good documents of the pool as a whole.
 
 Edge cases: a null or empty text has no words and fails the length rule; a
 null stratum is a stratum of its own; labels without a document, or documents
-without a label, do not take part in the calibration; without labels only the
-fixed rules apply.  Repeated rows are judged alike.  Other columns of the
+without a label, do not take part in the calibration; to a stratum without labels
+only the fixed rules apply.  Repeated rows are judged alike.  Other columns of the
 documents are never touched.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,35 +176,46 @@ def certified_cutoffs(holdout: DataFrame, risk: float = 0.02, error: float = 0.0
     """The proven cutoff of each stratum and rule: columns stratum, rule, cutoff.
 
     ``holdout`` has stratum, good (boolean) and m.  With probability ``1 - error`` every
-    returned set of cutoffs rejects at most ``risk`` of its stratum's good documents.
+    returned set of cutoffs rejects at most ``risk`` of the good documents of its stratum or pool.
     """
-    tests = [(rule, cut) for rule, (_, cuts) in RULES.items() for cut in cuts]
+    longest = max(len(cuts) for _, cuts in RULES.values())
+    steps = [(rule, cuts[i]) for i in range(longest) for rule, (_, cuts) in RULES.items() if i < len(cuts)]
     m = F.col("m")
-    above = lambda good, rule, cut: F.count_if((F.col("good") == good) & (RULES[rule][0](m) > cut) & ~base_failed(m))
-    counts = holdout.groupBy("stratum").agg(
+    above = lambda rule, cut: (RULES[rule][0](m) > cut) & ~base_failed(m)
+    # Each step keeps the cutoffs before it, so a document stays rejected from its first step on.
+    first_step = F.least(*[F.when(above(rule, cut), i) for i, (rule, cut) in enumerate(steps)])
+    counts = holdout.withColumn("first_step", first_step).groupBy("stratum").agg(
         F.count_if(F.col("good")).alias("n_good"),
         F.count_if(~F.col("good")).alias("n_bad"),
         F.array(
             *[
                 F.struct(
+                    F.lit(i).alias("step"),
                     F.lit(rule).alias("rule"),
                     F.lit(cut).alias("cutoff"),
-                    above(True, rule, cut).alias("good_lost"),
-                    above(False, rule, cut).alias("bad_caught"),
+                    F.count_if(F.col("good") & (F.col("first_step") <= i)).alias("all_lost"),
+                    F.count_if(F.col("good") & above(rule, cut)).alias("good_lost"),
+                    F.count_if(~F.col("good") & above(rule, cut)).alias("bad_caught"),
                 )
-                for rule, cut in tests
+                for i, (rule, cut) in enumerate(steps)
             ]
-        ).alias("tests"),
+        ).alias("steps"),
     )
-    strata = F.count(F.lit(1)).over(Window.partitionBy())
-    tried = counts.withColumn("n_tests", strata * len(RULES)).select(
-        "stratum", "n_good", "n_bad", "n_tests", F.inline("tests")
+    level = F.lit(error) / F.count(F.lit(1)).over(Window.partitionBy())
+    smaller = Window.orderBy("n_good", "stratum").rowsBetween(Window.unboundedPreceding, -1)
+    too_few = lambda n: n * math.log(1 - risk) > F.log("level")
+    pooled = too_few(F.col("n_good")) | F.coalesce(too_few(F.col("n_smaller")), F.lit(False))
+    strata = counts.withColumn("level", level).withColumn("n_smaller", F.sum("n_good").over(smaller))
+    tried = strata.select(
+        "stratum", "level", F.when(~pooled, F.struct("stratum")).alias("pool"), "n_good", "n_bad", F.inline("steps")
     )
-    level = F.lit(error) / F.col("n_tests")
-    # A stricter cutoff never rejects fewer, so a cutoff passes only if all milder ones do.
+    together = Window.partitionBy("pool", "step")
+    for name in ("n_good", "n_bad", "all_lost", "good_lost", "bad_caught"):
+        tried = tried.withColumn(name, F.sum(name).over(together))
+    # A later step never rejects fewer, so a step passes only if all before it do.
     proven = tried.where(
         (F.col("n_good") > 0)
-        & (binomial_tail(F.col("good_lost"), F.col("n_good"), risk / len(RULES)) <= level)
+        & (binomial_tail(F.col("all_lost"), F.col("n_good"), risk) <= F.col("level"))
         # Worth applying: bad documents are rejected at ten times the rate of good ones.
         & (F.col("bad_caught") * F.col("n_good") > 10 * F.col("good_lost") * F.col("n_bad"))
     )

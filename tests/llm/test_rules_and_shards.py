@@ -58,6 +58,24 @@ def test_cutoffs_reject_junk_and_keep_clean_documents(spark):
     assert unlabelled.count() == 4001
 
 
+def test_small_strata_are_filtered_too(spark):
+    clean = " ".join(f"word{i}" for i in range(60))
+    junk = " ".join(f"word{i}###" for i in range(60))
+    sizes = {"en": 1000, "es": 350, "de": 150, "fr": 130}  # the last two are too few alone
+    langs = [lang for lang, n in sizes.items() for _ in range(n)]
+    rows = [(i, junk if i % 10 == 0 else clean, lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i, _, _ in rows], "doc_id long, quality int")
+    kept = Counter((r.lang, r.text) for r in keep_good(docs, labels).collect())
+    assert kept == {(lang, clean): n * 9 // 10 for lang, n in sizes.items()}
+    # Too few together as well: the larger stratum joins them.
+    few = docs.where("lang in ('es', 'fr')")
+    assert Counter(r.text for r in keep_good(few, labels).collect()) == {clean: 480 * 9 // 10}
+    # No number of labels proves a cutoff that costs good documents.
+    all_good = labels.withColumn("quality", F.lit(1))
+    assert keep_good(docs, all_good).count() == len(rows)
+
+
 def test_shards_have_equal_rows_and_the_mixture(spark):
     rows = [(i, "hot" if i % 3 else None if i % 2 else "rare") for i in range(600)] + [(5, "hot")] * 3
     placed = interleave(
