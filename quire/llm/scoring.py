@@ -1,8 +1,8 @@
 """Log probabilities of texts: a Katz backoff model over words, and a word-count baseline.
 
 The model predicts each word of a lower-cased text, and its end, from the word
-before.  Counts of up to five are discounted by Good-Turing estimates, and pairs
-seen once are left to backoff.  What that frees goes to the words not seen after
+before.  Counts of up to five are discounted by Good-Turing estimates, those of
+pairs seen once included.  What that frees goes to the words not seen after
 a context, in proportion to their own probability, with a backoff weight per
 context that makes its probabilities sum to one exactly.  All words never seen in
 training count as one word.
@@ -114,9 +114,9 @@ def backoff_tables(counts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     words = written(alone.withColumn("p", _discounted(alone) / (total + 1)), "backoff-words")
     unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
 
-    repeated = counts.where((F.col("second") != ALONE) & (F.col("n") > 1))
+    together = counts.where(F.col("second") != ALONE)
     second = words.select(F.col("word").alias("second"), F.col("p").alias("p_alone"))
-    held = written(repeated.withColumn("held", _discounted(repeated)).join(second, "second"), "backoff-pairs")
+    held = written(together.withColumn("held", _discounted(together)).join(second, "second"), "backoff-pairs")
     sums = held.groupBy(F.col("first").alias("word")).agg(F.sum("held").alias("held"), F.sum("p_alone").alias("below"))
     weight = F.coalesce((1 - F.col("held") / (F.col("n") + 1)) / (1 - F.col("below")), F.lit(1.0))
     words = written(words.join(sums, "word", "left").select("word", "n", "p", weight.alias("weight")), "backoff-words")
@@ -144,7 +144,7 @@ def score_texts(
     docs: DataFrame, training: DataFrame, *keep: Column, frequent_share: float = FREQUENT_SHARE
 ) -> DataFrame:
     """The columns ``keep`` of every document with n_tokens, n_known, train_tokens, base_score and score."""
-    words, pairs, unknown = backoff_tables(written(ngram_counts(training).where(f"second = {ALONE} or n > 1"), "ngram-counts"))
+    words, pairs, unknown = backoff_tables(written(ngram_counts(training), "ngram-counts"))
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     terms = written(_terms(words, pairs, unknown), "backoff-terms")
     is_frequent = F.col("n") >= frequent_share * n_all

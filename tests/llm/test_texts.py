@@ -163,6 +163,15 @@ def test_scores_equal_plain_python_and_the_model_is_normalised(spark):
     assert math.isclose(score, sum(math.log10(probability(a, b)) for a, b in steps), rel_tol=1e-9)
 
 
+def test_pairs_seen_once_have_their_good_turing_count(spark):
+    training = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, "c d e f g h")], SCHEMA)
+    _, pairs, _ = scoring.backoff_tables(scoring.ngram_counts(training))
+    # Seen twice: start a, a b, b end.  Seen once: start c, c d, d e, e f, f g, g h, h end.
+    c, d = (int(h) for h in scoring._tokens(["c d"])[0][:2].view(np.int64))
+    found = {(r.first, r.second): r for r in pairs.collect()}
+    assert len(found) == 10 and math.isclose(found[c, d].p, 2 * 3 / 7 / (1 + 1))
+
+
 def test_scores_without_any_training_text(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], SCHEMA)
     found = {r.doc_id: (r.n_tokens, r.n_known, r.base_score) for r in scoring.score_texts(docs, docs.where("false"), F.col("doc_id")).collect()}
