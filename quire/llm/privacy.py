@@ -35,7 +35,7 @@ _NUMBERS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 # Where written-out forms can be: digits, or a sign spelled out or in brackets.
-_ANCHOR = re.compile(r"[0-9]+|\b[dD][oO][tT]\b|[\[(](?:at|dot|\.|@)[\])]")
+_ANCHOR = re.compile(r"[0-9]+|\bdot\b|[\[(](?:at|dot|\.|@)[\])]", re.IGNORECASE)
 _AROUND = 60  # characters read to each side of an anchor
 
 # Labelled rows for the random field, made up for training: {kind|text} marks personal data.
@@ -57,6 +57,8 @@ mail {email|bob dot smith at work dot net} now
 send it to {email|sales [at] shop [dot] de}
 address: {email|kim[at]mail.com}
 ask {email|joe(at)post.org} first
+send it to {email|TOM AT WEB DOT NET} today
+mail to {email|Ann At Shop Dot Org}, please
 the host {ip|10[.]0[.]0[.]1} was blocked
 traffic from {ip|192[.]168[.]1[.]20} again
 server {ip|172 dot 16 dot 0 dot 9} is down
@@ -106,8 +108,8 @@ def trained_field() -> ChainField:
 
 # What a span found by the random field must look like, beside its number's checks.
 _WRITTEN = {
-    "email": re.compile(r"[\w .-]+\W(?:at|@)\W[\w \[\]().-]+\W(?:dot|\.)\W *\w+|[\w.-]+[\[(](?:at|@)[\])][\w.-]+\.\w+"),
-    "ip": re.compile(r"(?:[0-9]|\W|dot)+"),
+    "email": re.compile(r"[\w .-]+\W(?:at|@)\W[\w \[\]().-]+\W(?:dot|\.)\W *\w+|[\w.-]+[\[(](?:at|@)[\])][\w.-]+\.\w+", re.IGNORECASE),
+    "ip": re.compile(r"(?:[0-9]|\W|dot)+", re.IGNORECASE),
     "card": re.compile(r"[0-9\W]+"),
     "phone": re.compile(r"[0-9 ().\-/]+"),
 }

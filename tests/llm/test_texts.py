@@ -117,6 +117,8 @@ def test_personal_data_by_pattern_and_by_model():
     assert found("mail tom at web dot com or call 555-987-6543 now") == [
         ("email", "tom at web dot com", False), ("phone", "555-987-6543", False)
     ]
+    for address in ("jane (AT) mail (DOT) com", "JANE AT MAIL DOT COM", "joe(AT)post.org"):
+        assert found(f"write to {address} for more") == [("email", address, False)]
     assert found("in 2004 there were 120 of them, 12.50 each") == [] and found("") == []
     assert privacy.find_spans([None], field) == [[]]
 
