@@ -20,7 +20,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +30,7 @@ from quire.sources.catalog import table
 
 # Documents in a group that is packed as one; each group ends with a few half-full windows.
 GROUP_DOCUMENTS = 10_000
+DOCUMENTS_AT_ONCE = 500
 
 
 class RoomTree:
@@ -76,24 +76,26 @@ def cut_documents(
         encode = encoder(tokenizer).encode
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows: list[tuple] = []
-            pieces: list[bytes] = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
-                ids += end
-                total = len(ids) // 4
-                for start in range(0, total, length):
-                    piece = ids[4 * start : 4 * (start + length)]
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
-                    if with_ids:
-                        pieces.append(piece)
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-            if with_ids:
-                ends = np.cumsum([0, *(len(p) // 4 for p in pieces)])
-                flat = np.frombuffer(b"".join(pieces), "<u4").astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
-                names.append("input_ids")
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                part = batch.slice(i, DOCUMENTS_AT_ONCE)
+                rows: list[tuple] = []
+                pieces: list[bytes] = []
+                for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist())):
+                    ids += end
+                    total = len(ids) // 4
+                    for start in range(0, total, length):
+                        piece = ids[4 * start : 4 * (start + length)]
+                        rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
+                        if with_ids:
+                            pieces.append(piece)
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+                if with_ids:
+                    ends = np.cumsum([0, *(len(p) // 4 for p in pieces)])
+                    flat = np.frombuffer(b"".join(pieces), "<u4").astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
+                    names.append("input_ids")
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     chosen = docs.select(docs["doc_id"].cast("long"), docs["text"])
@@ -103,24 +105,26 @@ def cut_documents(
 def pack_pieces(pieces: DataFrame, groups: int, length: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence of ``length`` tokens."""
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         room, windows = RoomTree(length), 0
         first = TaskContext.get().partitionId() << 32
-        for frame in frames:
-            places = []
-            for size in frame["length"].tolist():
+        for batch in batches:
+            sequences, offsets = [], []
+            for size in batch.column("length").to_pylist():
                 free, window = room.take_tightest(size) or (length, windows)
                 windows += window == windows
-                places.append((first + window, length - free))
+                sequences.append(first + window)
+                offsets.append(length - free)
                 if free > size:
                     room.add(free - size, window)
-            frame["sequence_id"], frame["offset"] = zip(*places) if places else ((), ())
-            yield frame
+            places = [pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())]
+            names = [*batch.schema.names, "sequence_id", "offset"]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *places], names=names)
 
     identity = F.xxhash64("doc_id", "start", "ids_crc32", "doc_tokens")
     dealt = pieces.repartition(groups, identity).sortWithinPartitions(F.desc("length"), identity)
     fields = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-    return dealt.mapInPandas(pack, f"{fields}, sequence_id long, offset long")
+    return dealt.mapInArrow(pack, f"{fields}, sequence_id long, offset long")
 
 
 def pack_documents(

@@ -125,7 +125,8 @@ def _passes(kind: str, found: str, fewest: int = 9) -> bool:
         return True
     digits = re.findall("[0-9]+", found)
     if kind == "ip":
-        return len(digits) == 4 and all(len(d.lstrip("0")) <= 3 and int(d) <= 255 for d in digits)
+        parts = [d.lstrip("0") or "0" for d in digits]
+        return len(parts) == 4 and all(len(part) <= 3 and int(part) <= 255 for part in parts)
     joined = "".join(digits)
     return 12 <= len(joined) <= 19 and _luhn(joined) if kind == "card" else fewest <= len(joined) <= 15
 

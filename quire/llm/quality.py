@@ -121,9 +121,9 @@ def text_counts(text: Column) -> Column:
     )
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """doc_id, stratum (the language) and ``m``, the counts of the text, of every document."""
-    return docs.select(docs["doc_id"], docs["lang"].alias("stratum"), text_counts(docs["text"]).alias("m"))
+def measured(docs: DataFrame, *keep: str) -> DataFrame:
+    """doc_id, the columns ``keep``, stratum (the language) and ``m``, the counts of the text, of every document."""
+    return docs.select(docs["doc_id"], *keep, docs["lang"].alias("stratum"), text_counts(docs["text"]).alias("m"))
 
 
 def base_failed(m: Column) -> Column:
@@ -222,10 +222,10 @@ def certified_cutoffs(holdout: DataFrame, risk: float = 0.02, error: float = 0.0
     return proven.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("bad_caught", "cutoff")).alias("cutoff"))
 
 
-def labelled(measures: DataFrame, labels: DataFrame) -> DataFrame:
-    """Measures of the labelled documents with ``good``; a document with several labels counts once, as its worst."""
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled rows of ``docs`` with ``good``; a document with several labels counts once, as its worst."""
     worst = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    return measures.join(worst, "doc_id")
+    return docs.join(worst, "doc_id")
 
 
 def _with_cutoffs(rows: DataFrame, stratum: Column, cutoffs: DataFrame) -> DataFrame:
@@ -238,7 +238,9 @@ def _with_cutoffs(rows: DataFrame, stratum: Column, cutoffs: DataFrame) -> DataF
 
 def keep_good(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
     """The documents that pass all rules, with their columns unchanged."""
-    cutoffs = written(certified_cutoffs(labelled(measured(docs), labels), risk, error), "quality-cutoffs")
+    # Only labelled texts are counted here.
+    holdout = written(measured(labelled(docs.select("doc_id", "lang", "text"), labels), "good"), "quality-holdout")
+    cutoffs = written(certified_cutoffs(holdout, risk, error), "quality-cutoffs")
     carried = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_doc"))
     judged = _with_cutoffs(carried, F.col("_doc.lang"), cutoffs)
     passes = F.transform(

@@ -10,8 +10,9 @@ import numpy as np
 
 from quire.worker import kept
 
-# Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+# Memory for words whose ids a Python worker remembers; beyond that it starts afresh.
+REMEMBERED_BYTES = 100 << 20
+_ENTRY_BYTES = 150  # of a word and its ids, beside their own lengths
 # Texts whose new words are looked up together.
 TEXTS_AT_ONCE = 100
 
@@ -46,6 +47,7 @@ class TextEncoder:
         self._ends = np.zeros(self._tokenizer.get_vocab_size() + 1, bool)
         self._ends[ends] = True
         self._known: dict[bytes, bytes] = {}
+        self._bytes = 0
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         texts = [text or "" for text in texts]
@@ -57,8 +59,10 @@ class TextEncoder:
             # Bytes split at ASCII white space alone, where every tokenizer of this kind splits too.
             words = [text.encode().split() for text in texts[i : i + TEXTS_AT_ONCE]]
             new = set(filterfalse(self._known.__contains__, chain.from_iterable(words)))
-            if len(self._known) + len(new) > REMEMBERED_WORDS:
+            self._bytes += sum(map(len, new)) * 2 + _ENTRY_BYTES * len(new)
+            if self._bytes > REMEMBERED_BYTES:
                 self._known.clear()
+                self._bytes = 0
                 new = set(chain.from_iterable(words))
             self._learn(new)
             get = self._known.__getitem__
