@@ -176,30 +176,14 @@ def describe_topics(lda_model, vocabulary: DataFrame, n: int = 10) -> DataFrame:
     An index outside the vocabulary shows as ``!!!``.
     """
     lda_model = lda_stage(lda_model)
-    size = lda_model.vocabSize()
-    topics = lda_model.describeTopics(maxTermsPerTopic=size)
-    ranked = topics.select(
+    if isinstance(lda_model, DistributedLDAModel):
+        lda_model = lda_model.toLocal()  # sorts equal weights by term id
+    pairs = F.arrays_zip("termIndices", "termWeights")
+    rows = lda_model.describeTopics(maxTermsPerTopic=n).select("topic", F.posexplode(pairs).alias("_pos", "_t")).select(
         F.col("topic").cast("int").alias("topic"),
-        F.slice(
-            F.array_sort(
-                F.transform(
-                    F.arrays_zip("termIndices", "termWeights"),
-                    lambda p: F.struct(
-                        (-p["termWeights"]).alias("neg"),
-                        p["termIndices"].cast("int").alias("term_id"),
-                        p["termWeights"].alias("weight"),
-                    ),
-                )
-            ),
-            1,
-            n,
-        ).alias("_top"),
-    )
-    rows = ranked.select("topic", F.posexplode("_top").alias("_pos", "_t")).select(
-        "topic",
         (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_t.term_id").alias("term_id"),
-        F.col("_t.weight").alias("weight"),
+        F.col("_t.termIndices").cast("int").alias("term_id"),
+        F.col("_t.termWeights").alias("weight"),
     )
     vocab = small_side(vocabulary.select("term_id", "term"))
     return rows.join(vocab, "term_id", "left").select(
@@ -249,6 +233,12 @@ def infer_topics(model: PipelineModel, docs: DataFrame, text_col: str = "text")
     return scored.select(*keep, vector_to_array("topicDistribution").alias("theta"))
 
 
+def count_vectors(model: PipelineModel, docs: DataFrame) -> DataFrame:
+    """``docs`` (with ``text``) as the ``features`` a scoring pipeline's topic model reads, and their ``counts``."""
+    vectors = PipelineModel(stages=model.stages[:-1]).transform(docs)
+    return vectors.select(*docs.columns, "features", vector_to_array("features").alias("counts"))
+
+
 def infer_from_vectors(lda_model, vectors: DataFrame, keep: list[str]) -> DataFrame:
     """Mixtures of already vectorised documents (``features``)."""
     scored = lda_stage(lda_model).transform(vectors)

@@ -32,9 +32,13 @@ def training_lines(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "train_lines")
 
 
-def training_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Training lines numbered from 0 in (path, line_no) order: ``doc_id``, ``path``, ``line_no``, ``line``."""
-    numbered = index_by_order(training_lines(spark, root), ["path", "line_no"], "doc_id")
+def training_documents(spark: SparkSession, root: str, paths: list[str] | str | None = None) -> DataFrame:
+    """Training lines numbered from 0 in (path, line_no) order: ``doc_id``, ``path``, ``line_no``, ``line``.
+
+    They come from ``train_lines`` or, if given, from the text files at ``paths``.
+    """
+    lines = src.read_corpus_files(spark, paths).withColumnRenamed("text", "line") if paths else training_lines(spark, root)
+    numbered = index_by_order(lines, ["path", "line_no"], "doc_id")
     return numbered.select("doc_id", "path", "line_no", "line")
 
 

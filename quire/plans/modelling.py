@@ -54,6 +54,28 @@ class Trained:
 DOCUMENTS_PER_PARTITION = 20_000
 
 
+@dataclass
+class Prepared:
+    """Documents as tokens (kept in memory), with their term counts and vocabulary."""
+
+    tokens: DataFrame
+    counts: DataFrame
+    vocabulary: DataFrame
+
+
+def prepare(docs: DataFrame, stop: DataFrame, vocab_size: int, token_filter: str = "short") -> Prepared:
+    """Tokenise ``docs`` (``doc_id``, ``line``) and choose their vocabulary; both are computed here."""
+    # Read twice (vocabulary, then vectors): kept rather than re-tokenised.
+    # Fixed partitions in document order: the fitted model does not depend on the cluster's cores.
+    partitions = max(8, -(-docs.count() // DOCUMENTS_PER_PARTITION))
+    tokens = features.document_tokens(docs, "line", stop, token_filter)
+    tokens = tokens.repartition(partitions, "doc_id").sortWithinPartitions("doc_id").persist()
+    counts = features.term_counts(tokens)
+    vocabulary = features.build_vocabulary(counts, vocab_size).persist()
+    vocabulary.count()
+    return Prepared(tokens, counts, vocabulary)
+
+
 def train(
     spark: SparkSession,
     root: str,
@@ -63,50 +85,53 @@ def train(
     vocab_size: int = C.DEFAULT_VOCAB_SIZE,
     token_filter: str = "short",
     seed: int = SEED,
+    paths: list[str] | str | None = None,
+    **options,
 ) -> Trained:
-    """Tokenise the training corpus, choose its vocabulary and fit LDA."""
+    """Tokenise the training corpus, choose its vocabulary and fit LDA.
+
+    The corpus is ``train_lines`` or, if given, the text files at ``paths``.  ``options`` are
+    ``doc_concentration``, ``topic_concentration`` and ``checkpoint_interval``.
+    """
     algorithm = TM.resolve_algorithm(algorithm)
     started = time.time()
     stop = C.stopwords(spark, root)
-    docs = C.training_documents(spark, root)
-    # Read twice (vocabulary, then vectors): kept rather than re-tokenised.
-    # Fixed partitions in document order: the fitted model does not depend on the cluster's cores.
-    partitions = max(8, -(-docs.count() // DOCUMENTS_PER_PARTITION))
-    tokens = features.document_tokens(docs, "line", stop, token_filter)
-    tokens = tokens.repartition(partitions, "doc_id").sortWithinPartitions("doc_id").persist()
-    counts = features.term_counts(tokens)
-    vocab = features.build_vocabulary(counts, vocab_size).persist()
+    docs = C.training_documents(spark, root, paths)
+    ready = prepare(docs, stop, vocab_size, token_filter)
     prepared = time.time()
     scorer, lda, vectors = TM.fit_topic_model(
-        tokens.select("doc_id", "tokens"),
-        vocab,
+        ready.tokens.select("doc_id", "tokens"),
+        ready.vocabulary,
         stop,
         token_filter,
         k=k,
         max_iter=max_iter,
         algorithm=algorithm,
         seed=seed,
+        **options,
     )
     finished = time.time()
     n_docs = vectors.count()
-    tokens.unpersist()
+    ready.tokens.unpersist()
     log.info("prepared %d documents in %.1fs, trained in %.1fs", n_docs, prepared - started, finished - prepared)
-    return Trained(scorer, lda, vocab, counts, docs, vectors, n_docs, prepared - started, finished - prepared)
+    return Trained(
+        scorer, lda, ready.vocabulary, ready.counts, docs, vectors, n_docs, prepared - started, finished - prepared
+    )
 
 
-def topic_weights(spark: SparkSession, root: str, algorithm: str) -> DataFrame:
-    t = train(spark, root, algorithm)
+def topic_weights(spark: SparkSession, root: str, algorithm: str, **options) -> DataFrame:
+    t = train(spark, root, algorithm, **options)
     return TM.topic_term_weights(t.lda, t.vocabulary)
 
 
-def fit_topics_em(spark: SparkSession, root: str) -> DataFrame:
-    """Every topic's normalised term weights under an EM-trained model."""
-    return topic_weights(spark, root, "em")
+def fit_topics_em(spark: SparkSession, root: str, **options) -> DataFrame:
+    """Every topic's normalised term weights under an EM-trained model; ``options`` as in ``train``."""
+    return topic_weights(spark, root, "em", **options)
 
 
-def fit_topics_online(spark: SparkSession, root: str) -> DataFrame:
-    """Every topic's normalised term weights under an online-trained model."""
-    return topic_weights(spark, root, "online")
+def fit_topics_online(spark: SparkSession, root: str, **options) -> DataFrame:
+    """Every topic's normalised term weights under an online-trained model; ``options`` as in ``train``."""
+    return topic_weights(spark, root, "online", **options)
 
 
 def average_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
