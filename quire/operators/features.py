@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from quire.functions import text as T
 from quire.operators.indexing import index_by_order
-from quire.runtime import has_at_most, small_side, spread
+from quire.runtime import freeze, has_at_most, small_side, spread
 
 # Stop-word lists up to this size are applied in-line with a hash set;
 # larger ones go through a join on exploded tokens.
@@ -44,7 +44,8 @@ def remove_stopwords(df: DataFrame, stopwords: DataFrame, tokens_col: str = "tok
 
 
 def _remove_stopwords_by_join(df: DataFrame, stopwords: DataFrame, tokens_col: str) -> DataFrame:
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    # Stored, as both sides of the last join must see the same numbers.
+    keyed = freeze(df.withColumn("_row", F.monotonically_increasing_id()))
     exploded = keyed.select("_row", F.posexplode(tokens_col).alias("_pos", "_tok"))
     kept = exploded.join(stopwords.select(F.col("word").alias("_tok")), "_tok", "left_anti")
     regrouped = kept.groupBy("_row").agg(

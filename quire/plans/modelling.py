@@ -22,7 +22,7 @@ from quire.operators import topics as TM
 from quire.operators.articles import article_text
 from quire.operators.mixtures import rank_doc_topics, render_theta
 from quire.plans import corpus as C
-from quire.runtime import freeze, scratch_path
+from quire.runtime import scratch_path
 from quire.sinks.files import export_mixture_lines, write_parquet, write_report
 from quire.sources import jdbc
 from quire.sources.catalog import table
@@ -302,7 +302,11 @@ def train_and_score(
 
 
 def score_articles(
-    spark: SparkSession, root: str, location: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    root: str,
+    location: str | None = None,
+    model_path: str | None = None,
+    properties: dict | None = None,
 ) -> DataFrame:
     """Raw HTML articles to mixtures with their app, appended to the article mixture table.
 
@@ -310,9 +314,8 @@ def score_articles(
     Parquet folder (default: a fresh folder).
     """
     model = scoring_model(spark, root, model_path)
-    scored = freeze(score_article_rows(model, table(spark, root, "articles"), table(spark, root, "seg_dictionary")))
-    jdbc.append_rows(scored, location or scratch_path(spark, "article-mixtures"), "art_distri_on_topic")
-    return scored
+    scored = score_article_rows(model, table(spark, root, "articles"), table(spark, root, "seg_dictionary"))
+    return jdbc.append_rows(scored, location or scratch_path(spark, "article-mixtures"), "art_distri_on_topic", properties)
 
 
 def score_article_rows(model: PipelineModel, articles: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -322,30 +325,36 @@ def score_article_rows(model: PipelineModel, articles: DataFrame, dictionary: Da
     return scored.select("articleid", "appid", render_theta(F.col("theta")).alias("theta"))
 
 
-def publish_topics(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+def publish_topics(
+    spark: SparkSession, root: str, location: str | None = None, properties: dict | None = None
+) -> DataFrame:
     """Append each topic's 20 weighted terms to the topics table (``id``, ``terms``, ``memo``)."""
     t = train(spark, root, "em")
     rows = TM.topic_terms_line(TM.describe_topics(t.lda, t.vocabulary, PUBLISHED_TERMS)).select(
         "id", "terms", F.lit(None).cast("string").alias("memo")
     )
     target = location or scratch_path(spark, "topics")
-    jdbc.append_rows(rows, target, "topics")
-    return jdbc.read_table(spark, target, "topics")
+    jdbc.append_rows(rows, target, "topics", properties)
+    return jdbc.read_table(spark, target, "topics", properties)
 
 
-def publish_topic_labels(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+def publish_topic_labels(
+    spark: SparkSession, root: str, location: str | None = None, properties: dict | None = None
+) -> DataFrame:
     """Append each topic's five-term label to the label table (``id``, ``terms``)."""
     rows = label_topics(spark, root)
     target = location or scratch_path(spark, "topic-labels")
-    jdbc.append_rows(rows, target, "topics_5word")
-    return jdbc.read_table(spark, target, "topics_5word")
+    jdbc.append_rows(rows, target, "topics_5word", properties)
+    return jdbc.read_table(spark, target, "topics_5word", properties)
 
 
-def store_term_counts(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+def store_term_counts(
+    spark: SparkSession, root: str, location: str | None = None, properties: dict | None = None
+) -> DataFrame:
     """Append training term counts as (``name``, ``count``) rows and read the table back."""
     counts = C.training_term_counts(spark, root).select(
         F.col("term").alias("name"), F.col("term_count").alias("count")
     )
     target = location or scratch_path(spark, "term-counts")
-    jdbc.append_rows(counts, target, "blog")
-    return jdbc.read_table(spark, target, "blog")
+    jdbc.append_rows(counts, target, "blog", properties)
+    return jdbc.read_table(spark, target, "blog", properties)

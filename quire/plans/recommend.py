@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from quire.functions import text as T
 from quire.functions.vectors import quantize
-from quire.operators import features, knn
+from quire.operators import knn
 from quire.operators import topics as TM
 from quire.operators.articles import article_text
 from quire.operators.mixtures import has_weight, label_keywords, top_topics_expr
 from quire.plans import modelling
 from quire.plans.neighbors import NEIGHBOURS, distance_col, usable_mixtures
 from quire.runtime import freeze, scratch_path, spread
-from quire.sinks.files import write_parquet
 from quire.sources import jdbc
 from quire.sources.catalog import table
 
@@ -105,17 +104,24 @@ def recommend_with_keywords(spark: SparkSession, root: str, model_path: str | No
     return with_keywords(neighbours_of_requests(queries, points), queries, table(spark, root, "topics_5word"))
 
 
-def replace_recommendations(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+def replace_recommendations(
+    spark: SparkSession,
+    root: str,
+    location: str | None = None,
+    model_path: str | None = None,
+    properties: dict | None = None,
+) -> DataFrame:
     """Replace the stored recommendations with this run's ``{Q:N1,...,N5}`` rows; returns the table.
 
     Over JDBC the table is truncated, then filled; a failed insert raises.
     """
     # An article requested with different contents keeps the result of its last request.
-    last = recommend(spark, root).groupBy("articleid").agg(F.max_by("recommend_article", "request_id").alias("recommend_article"))
+    recommended = recommend(spark, root, model_path)
+    last = recommended.groupBy("articleid").agg(F.max_by("recommend_article", "request_id").alias("recommend_article"))
     rows = last.select("recommend_article")
     target = location or scratch_path(spark, "recommend-article")
-    jdbc.replace_rows(rows, target, "recommend_article")
-    return jdbc.read_table(spark, target, "recommend_article")
+    jdbc.replace_rows(rows, target, "recommend_article", properties)
+    return jdbc.read_table(spark, target, "recommend_article", properties)
 
 
 def related_documents_with_keywords(spark: SparkSession, root: str, seed: int = modelling.SEED) -> DataFrame:
@@ -125,17 +131,17 @@ def related_documents_with_keywords(spark: SparkSession, root: str, seed: int =
     letters; an online model with 20 topics is trained on it.
     """
     docs = spread(table(spark, root, "documents")).select(
-        "doc_id", T.normalize_text(T.flatten_lines(F.col("text")), strip_latin=False).alias("text")
+        "doc_id", T.normalize_text(T.flatten_lines(F.col("text")), strip_latin=False).alias("line")
     )
     stop = spark.createDataFrame([(w,) for w in DOCUMENT_STOPWORDS], "word string")
-    # Read twice (vocabulary, then vectors): kept rather than re-tokenised.
-    tokens = features.document_tokens(docs, "text", stop, "short").persist()
-    vocab = features.build_vocabulary(features.term_counts(tokens), 10_000).persist()
+    ready = modelling.prepare(docs, stop, 10_000)
+    vocab = ready.vocabulary
     _, lda, vectors = TM.fit_topic_model(
-        tokens.select("doc_id", "tokens"), vocab, stop, "short", k=20, max_iter=10, algorithm="online", seed=seed
+        ready.tokens.select("doc_id", "tokens"), vocab, stop, "short", k=20, max_iter=10, algorithm="online", seed=seed
     )
-    tokens.unpersist()
-    mixtures = TM.infer_from_vectors(lda, vectors, ["doc_id"])
+    ready.tokens.unpersist()
+    # The search and the keywords read them several times.
+    mixtures = freeze(TM.infer_from_vectors(lda, vectors, ["doc_id"]))
     points = mixtures.select(F.col("doc_id").alias("id"), quantize(F.col("theta")).alias("vec"), "theta")
     queries = points.where(has_weight(F.col("theta"))).select(
         F.col("id").alias("query_id"), F.col("vec").alias("qvec")
@@ -151,7 +157,3 @@ def related_documents_with_keywords(spark: SparkSession, root: str, seed: int =
     ).join(keywords, "doc_id", "left").select(
         "doc_id", "rank", "related_id", "distance", F.coalesce("keywords", F.lit("")).alias("keywords")
     )
-
-
-def store_recommendations(rows: DataFrame, path: str) -> DataFrame:
-    return write_parquet(rows, path)

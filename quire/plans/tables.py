@@ -16,7 +16,8 @@ from quire.operators.articles import article_text, latest_article_versions
 from quire.operators.mixtures import dedupe_by_id, render_theta
 from quire.plans import modelling
 from quire.plans.corpus import keyed_corpus
-from quire.runtime import collect_bounded, freeze, scratch_path
+from quire.runtime import collect_bounded, scratch_path
+from quire.sinks import versions
 from quire.sinks.files import write_corpus
 from quire.sources import jdbc
 from quire.sources.catalog import table
@@ -66,12 +67,12 @@ def read_article_id_range(
     return jdbc.read_table_range(spark, loc, "articleid", lower, upper, slices, "articles", properties)
 
 
-def append_latest_versions(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Append the current version of every article to a table; returns the rows added."""
-    rows = freeze(latest_article_versions(table(spark, root, "articles")))
-    target = location or scratch_path(spark, "articles-copy")
-    jdbc.append_rows(rows, target, "articles")
-    return rows
+def append_latest_versions(
+    spark: SparkSession, root: str, location: str | None = None, properties: dict | None = None
+) -> DataFrame:
+    """Append the current version of every article to a table; returns the rows added, read back from it."""
+    rows = latest_article_versions(table(spark, root, "articles"))
+    return jdbc.append_rows(rows, location or scratch_path(spark, "articles-copy"), "articles", properties)
 
 
 def write_keyed_corpus(spark: SparkSession, root: str, keyed: bool = True, output_dir: str | None = None) -> DataFrame:
@@ -88,12 +89,13 @@ def article_topics_rows(mixtures: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def store_article_topics(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Append each article's stored mixture with its app to the article mixture table."""
+def store_article_topics(
+    spark: SparkSession, root: str, location: str | None = None, properties: dict | None = None
+) -> DataFrame:
+    """Append each article's stored mixture with its app to the article mixture table; returns the rows added."""
     mixtures = dedupe_by_id(read_doc_topics(table(spark, root, "doc_topic_lines")))
     rows = article_topics_rows(mixtures, latest_article_versions(table(spark, root, "articles")))
-    jdbc.append_rows(rows, location or scratch_path(spark, "art-distri"), "art_distri_on_topic")
-    return rows
+    return jdbc.append_rows(rows, location or scratch_path(spark, "art-distri"), "art_distri_on_topic", properties)
 
 
 def merge_by_key(current: DataFrame, updates: DataFrame, key: str = "articleid", time_col: str = "updated_at") -> DataFrame:
@@ -120,20 +122,17 @@ def scored_latest_versions(model: PipelineModel, articles: DataFrame, dictionary
 
 
 def upsert_article_topics(
-    spark: SparkSession, root: str, target: str | None = None, output_dir: str | None = None
+    spark: SparkSession, root: str, target: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Merge freshly scored current article versions into a mixture table keyed by article id.
+    """Merge freshly scored current article versions into the mixture table ``target``, keyed by article id.
 
-    ``target`` is the existing table (a Parquet folder; absent means empty);
-    the merged table is written to ``output_dir`` and returned read back.
+    The table is kept in versions (see ``quire.sinks.versions``), so it can be read while it is
+    merged; an absent one counts as empty.  Returns the table after the merge.
     """
-    model = modelling.scoring_model(spark, root)
+    model = modelling.scoring_model(spark, root, model_path)
     updates = scored_latest_versions(model, table(spark, root, "articles"), table(spark, root, "seg_dictionary"))
-    if target:
-        current = spark.read.parquet(target)
-    else:
+    target = target or scratch_path(spark, "article-topics")
+    current = versions.newest(spark, target)
+    if current is None:
         current = spark.createDataFrame([], updates.schema)
-    merged = merge_by_key(current, updates)
-    out = output_dir or scratch_path(spark, "article-topics")
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return versions.publish(merge_by_key(current, updates), target)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.sinks.versions import exists
+
 
 def is_jdbc(location: str) -> bool:
     return location.startswith("jdbc:")
@@ -61,16 +63,21 @@ def append_rows(
     table: str | None = None,
     properties: dict | None = None,
     batch_size: int = 1000,
-) -> None:
-    """Append rows: JDBC batches with one transaction per partition, or a Parquet append.
+) -> DataFrame:
+    """Append rows and return them as the table now holds them.
 
-    Values are bound as parameters, never spliced into SQL; a failed write raises.
+    Over JDBC, batches go in one transaction per partition; values are bound as parameters,
+    never spliced into SQL.  Parquet gets new files.  A failed write raises.
     """
+    spark = df.sparkSession
     if is_jdbc(location):
         props = {"batchsize": str(batch_size), "isolationLevel": "READ_COMMITTED", **(properties or {})}
         df.write.jdbc(location, table, mode="append", properties=props)
-    else:
-        df.write.mode("append").parquet(location)
+        return read_table(spark, location, table, properties).select(*df.columns).intersectAll(df)
+    before = set(spark.read.parquet(location).inputFiles()) if exists(spark, location) else set()
+    df.write.mode("append").parquet(location)
+    added = [file for file in spark.read.parquet(location).inputFiles() if file not in before]
+    return spark.read.schema(df.schema).parquet(*added)
 
 
 def replace_rows(df: DataFrame, location: str, table: str | None = None, properties: dict | None = None) -> None:

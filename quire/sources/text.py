@@ -21,7 +21,7 @@ from quire.runtime import freeze, small_side
 _INT64 = r"[+-]?[0-9]+"
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _MIXTURE_LINE = r"^\((" + _INT64 + r"),\[(" + _NUMBER + r"(?:," + _NUMBER + r")*)\]\)\z"
-_VOCAB_LINE = r"^\((.*),([0-9]+)\)\z"
+_VOCAB_LINE = r"(?s)^\((.*),([0-9]+)\)\z"
 
 
 def read_corpus_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:

@@ -6,9 +6,11 @@ from collections import defaultdict
 
 import numpy as np
 
-from quire.operators.knn import brute_force_knn, knn_join
+from quire.operators.knn import knn_join
 from quire.plans import archive, neighbors
 
+from .brute_force import brute_force_knn
+
 
 def test_approx_knn_laws_and_recall(spark, data_dir):
     root = f"{data_dir}/sf0.001"

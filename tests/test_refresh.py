@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators.knn import brute_force_knn
 from quire.operators.related import update_lists
 from quire.plans import modelling, refresh
 from quire.sinks import versions
 
+from .brute_force import brute_force_knn
+
 
 def test_lists_follow_points_that_come_change_and_go(spark):
     import numpy as np

@@ -14,6 +14,8 @@ from quire.operators.indexing import index_by_order
 from quire.operators.mixtures import top_topics_expr
 from quire.sources import text as src
 
+from .brute_force import brute_force_knn
+
 
 def _one(spark, expr, value, schema="x string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("y")).first().y
@@ -154,7 +156,7 @@ def test_knn_join_matches_brute_force_with_a_hot_cell(spark, exclude_self):
     points = spark.createDataFrame([(int(i), [int(x) for x in v]) for i, v in zip(ids, vecs)], "id long, vec array<bigint>")
     queries = points.select(F.col("id").alias("query_id"), F.col("vec").alias("qvec"))
     got = sorted(tuple(r) for r in knn.knn_join(points, queries, k=5, exclude_self=exclude_self).collect())
-    want = sorted(knn.brute_force_knn(vecs, ids, vecs, ids, 5, exclude_self))
+    want = sorted(brute_force_knn(vecs, ids, vecs, ids, 5, exclude_self))
     assert got == want
 
 
