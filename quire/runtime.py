@@ -64,6 +64,21 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return df
 
 
+def join_to_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
+    """``rows`` joined with the one row of ``groups`` for their ``key``, however many share it.
+
+    ``size`` tells how many rows a group has.  Groups with more than a thousandth of all rows
+    (so a thousand at most, which are broadcast) are split by a hash of ``spread_by``.
+    """
+    total = groups.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    parts = F.ceil(F.col(size) * 1000 / F.lit(max(total, 1))).cast("int").alias("_parts")
+    large = F.broadcast(groups.where(F.col(size) * 1000 > total).select(key, parts))
+    n_parts = F.coalesce("_parts", F.lit(1))
+    split = rows.join(large, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), n_parts).cast("int"))
+    copies = groups.join(large, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return split.drop("_parts").join(copies.drop("_parts"), [key, "_part"]).drop("_part")
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a table that must be small (a vocabulary, pivots); refuse otherwise."""
     rows = df.limit(max_rows + 1).collect()

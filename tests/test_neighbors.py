@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from quire.operators import zorder
 from quire.operators.knn import knn_join
 from quire.plans import archive, neighbors
+from quire.runtime import join_to_groups
 
 from .brute_force import brute_force_knn
 
@@ -53,3 +56,31 @@ def test_prepared_corpus_returns_the_written_lines(spark, data_dir, tmp_path):
     lines = [r.value for r in spark.read.text(str(tmp_path / "corpus")).collect()]
     assert sorted(lines) == sorted(f"{r.articleid},{r.text}" for r in docs)
     assert len(docs) == archive.select_archived_articles(spark, root).count()
+
+
+def test_equal_points_are_spread_and_still_find_each_other(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(0, 50, (3000, 3))
+    vectors[::3] = 7  # a third of all points
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vec array<bigint>")
+    offsets = zorder.make_shifts(2, 3, 1, 20)
+    keys = zorder.keys_for_shifts(points.withColumnRenamed("vec", "ivec"), offsets, 8)
+    positioned = zorder.z_positions(keys)
+    by_query = defaultdict(set)
+    for r in zorder.z_candidates(positioned, 2).collect():
+        by_query[r.query_id].add(r.candidate_id)
+    exact = defaultdict(list)
+    for i, candidates in by_query.items():
+        near = sorted((int(((vectors[i] - vectors[c]) ** 2).sum()), c) for c in candidates if c != i)
+        exact[i] = [(rank, c, d2) for rank, (d2, c) in enumerate(near[:3], 1)]
+    got = defaultdict(list)
+    for r in zorder.approx_knn(points, points.withColumnRenamed("vec", "ivec"), offsets, 3, 2, 8, exclude_self=True).collect():
+        got[r.query_id].append((r["rank"], r.id, r.d2))
+    assert len(got) == 3000 and {i: sorted(rows) for i, rows in got.items()} == exact
+
+
+def test_large_groups_are_joined_in_parts(spark):
+    rows = spark.range(5000).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    found = join_to_groups(rows, groups, "key", "n", "id")
+    assert found.count() == 5000 and found.where("key = -1").agg(F.min("last"), F.count("*")).first()[:] == (4998, 1667)
