@@ -18,7 +18,7 @@ import uuid
 
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -55,11 +55,11 @@ class WordIndex:
         return walk(text, self.longest_at)
 
 
-def walk(text: str | None, longest_at) -> str | None:
-    """Forward maximum matching; ``longest_at(text, i)`` is the longest word length at i (0 if none)."""
-    if text is None:
-        return None
-    out = []
+def pieces(text: str, longest_at):
+    """The pieces of forward maximum matching, each with whether it is a dictionary word.
+
+    ``longest_at(text, i)`` is the longest word length at i (0 if none).
+    """
     i, n = 0, len(text)
     while i < n:
         c = text[i]
@@ -73,9 +73,19 @@ def walk(text: str | None, longest_at) -> str | None:
             taken = c
         else:
             taken = _OTHER_RUN.match(text, i).group(0)
-        out.append(taken)
+        yield taken, size > 0
         i += len(taken)
-    return " ".join(out)
+
+
+def walk(text: str | None, longest_at) -> str | None:
+    """``text`` as its pieces joined by spaces."""
+    return None if text is None else " ".join(piece for piece, _ in pieces(text, longest_at))
+
+
+def han_coverage(text: str, longest_at) -> tuple[int, int]:
+    """How many Han characters a text has, and how many of them lie in dictionary words."""
+    counts = [(len(_HAN.findall(piece)), known) for piece, known in pieces(text, longest_at)]
+    return sum(n for n, _ in counts), sum(n for n, known in counts if known)
 
 
 def clean_dictionary(dictionary: DataFrame, word_col: str = "word") -> DataFrame:
@@ -88,30 +98,48 @@ def clean_dictionary(dictionary: DataFrame, word_col: str = "word") -> DataFrame
     )
 
 
-def segmenter(dictionary: DataFrame, word_col: str = "word"):
-    """A function from a string column to its segmented text.
+def shipped_index(dictionary: DataFrame, word_col: str = "word"):
+    """A function that gives tasks the dictionary's ``WordIndex``.
 
-    The cleaned dictionary is collected once (it must hold at most
-    ``MAX_DICTIONARY_WORDS`` words) and broadcast; each Python worker builds its
-    index once and reuses it across batches.
+    The cleaned dictionary is collected once (it must hold at most ``MAX_DICTIONARY_WORDS``
+    words) and broadcast; each Python worker builds its index once and reuses it.
     """
-    spark = dictionary.sparkSession
     rows = collect_bounded(clean_dictionary(dictionary, word_col), MAX_DICTIONARY_WORDS, "dictionary")
-    shipped = spark.sparkContext.broadcast(sorted(r.word for r in rows))
+    shipped = dictionary.sparkSession.sparkContext.broadcast(sorted(r.word for r in rows))
     key = uuid.uuid4().hex
 
-    @pandas_udf("string")
-    def _segment(texts: pd.Series) -> pd.Series:
+    def index() -> WordIndex:
         indexes = kept("segmenter", dict)  # of the latest dictionary only
         if key not in indexes:
             indexes.clear()
             indexes[key] = WordIndex(shipped.value)
-        return texts.map(indexes[key].segment)
+        return indexes[key]
+
+    return index
+
+
+def segmenter(dictionary: DataFrame, word_col: str = "word"):
+    """A function from a string column to its segmented text."""
+    index = shipped_index(dictionary, word_col)
+
+    @pandas_udf("string")
+    def _segment(texts: pd.Series) -> pd.Series:
+        return texts.map(index().segment)
+
+    return lambda col: _segment(col)
+
+
+def coverage_counter(dictionary: DataFrame):
+    """A function from a string column to a struct of ``han_characters`` and ``covered_characters``."""
+    index = shipped_index(dictionary)
 
-    def apply(col: Column) -> Column:
-        return _segment(col)
+    @pandas_udf("han_characters long, covered_characters long")
+    def _count(texts: pd.Series) -> pd.DataFrame:
+        longest_at = index().longest_at
+        counts = [han_coverage(text or "", longest_at) for text in texts]
+        return pd.DataFrame(counts, columns=["han_characters", "covered_characters"], dtype="int64")
 
-    return apply
+    return lambda col: _count(col)
 
 
 def segment_table(

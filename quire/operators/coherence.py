@@ -68,6 +68,12 @@ def topic_distances(one: DataFrame, other: DataFrame) -> DataFrame:
     return sums.select("topic", "other", F.sqrt(inside).alias("distance"))
 
 
+def first_months(articles: DataFrame) -> DataFrame:
+    """``articleid``, ``month``: the first day of the UTC month in which each article first appeared."""
+    days = F.floor(F.unix_micros(F.min("updated_at")) / F.lit(86_400_000_000)).cast("int")
+    return articles.groupBy("articleid").agg(F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month").alias("month"))
+
+
 def topic_trends(articles: DataFrame, latest: DataFrame, mixtures: DataFrame) -> DataFrame:
     """Mean weight of every topic per app and month of first publication, beside the month before.
 
@@ -75,8 +81,7 @@ def topic_trends(articles: DataFrame, latest: DataFrame, mixtures: DataFrame) ->
     one ``theta`` per article.  Months are those of UTC.  Returns ``appid``, ``month``, ``topic``,
     ``articles``, ``share``, ``previous_share``.
     """
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(F.min("updated_at")) / F.lit(86_400_000_000)).cast("int"))
-    first = articles.groupBy("articleid").agg(F.trunc(day, "month").alias("month"))
+    first = first_months(articles)
     dated = mixtures.where(has_weight(F.col("theta"))).join(first, "articleid").join(latest.select("articleid", "appid"), "articleid")
     weights = dated.select("appid", "month", F.posexplode("theta").alias("topic", "weight"))
     shares = weights.groupBy("appid", "month", "topic").agg(F.count(F.lit(1)).alias("articles"), F.avg("weight").alias("share"))

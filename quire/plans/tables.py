@@ -11,12 +11,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.escapes import unescaped
+from quire.functions.text import html_to_text
 from quire.operators import topics as TM
 from quire.operators.articles import article_text, latest_article_versions
 from quire.operators.mixtures import dedupe_by_id, render_theta
 from quire.plans import modelling
 from quire.plans.corpus import keyed_corpus
-from quire.runtime import collect_bounded, scratch_path
+from quire.runtime import collect_bounded, freeze, scratch_path, spread
 from quire.sinks import versions
 from quire.sinks.files import write_corpus
 from quire.sources import jdbc
@@ -136,3 +138,24 @@ def upsert_article_topics(
     if current is None:
         current = spark.createDataFrame([], updates.schema)
     return versions.publish(merge_by_key(current, updates), target)
+
+
+def import_articles(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The raw article export as a clean archive, with what is unusable set aside.
+
+    Rows join those of earlier imports below ``location``: ``articles`` can be read by the other
+    jobs, ``quarantine`` also has the ``problem``.  Repeated rows are kept once, so an import can
+    be repeated or done in pieces.  Returns this import's rows.
+    """
+    columns = ["articleid", "appid", "content", "updated_at"]
+    rows = spread(table(spark, root, "articles")).withColumn("content", unescaped(F.col("content")))
+    problem = F.when(F.col("content").isNull(), "no content").when(
+        ~html_to_text(F.col("content")).rlike(r"[\p{L}\p{N}]"), "no text"
+    )
+    imported = freeze(rows.select(*columns).distinct().withColumn("problem", problem))
+    location = (location or scratch_path(spark, "import")).rstrip("/")
+    parts = {"articles": imported.where("problem is null").select(*columns), "quarantine": imported.where("problem is not null")}
+    for name, part in parts.items():
+        earlier = versions.newest(spark, f"{location}/{name}")
+        versions.publish(part if earlier is None else earlier.unionByName(part).distinct(), f"{location}/{name}")
+    return imported
