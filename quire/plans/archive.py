@@ -13,7 +13,6 @@ from quire.functions import text as T
 from quire.functions.segment import segment_table
 from quire.operators import articles as A
 from quire.runtime import freeze, scratch_path
-from quire.sinks.files import write_lines
 from quire.sources.catalog import table
 
 
