@@ -8,8 +8,11 @@ from pyspark.sql.window import Window
 
 from quire.functions import text as T
 from quire.functions.segment import segment_table
+from quire.operators.indexing import index_by_order
 from quire.runtime import spread
 
+LAST_TIME = (1 << 63) - 1
+
 
 def select_articles(articles: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Id and HTML of every row with content; empty content is kept, nothing deduplicated."""
@@ -33,6 +36,23 @@ def latest_article_versions(articles: DataFrame) -> DataFrame:
     )
 
 
+def article_history(articles: DataFrame) -> DataFrame:
+    """Every version of every article and when it was current: ``version``, ``articleid``, ``content``,
+    ``updated_at``, ``since``, ``until`` (microseconds; ``until`` is the time of the next version).
+
+    Versions are numbered by article and time, so a version's successor is found by its number
+    and an article with very many revisions needs no task of its own.
+    """
+    stamped = articles.groupBy("articleid", "updated_at").agg(F.max("content").alias("content"))
+    order = [F.asc("articleid"), F.asc("updated_at")]
+    times = index_by_order(stamped.select("articleid", "updated_at"), order, "version").withColumn(
+        "since", F.unix_micros("updated_at")
+    )
+    following = times.select("articleid", (F.col("version") - 1).alias("version"), F.col("since").alias("until"))
+    dated = times.join(following, ["articleid", "version"], "left").fillna(LAST_TIME, ["until"])
+    return dated.join(stamped, ["articleid", "updated_at"])
+
+
 def preview_articles(articles: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` articles with content by id, time and content, with a 1-based ``rank``."""
     order = [F.asc("articleid"), F.asc("updated_at"), F.asc("content")]

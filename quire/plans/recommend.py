@@ -18,7 +18,7 @@ from quire.functions import text as T
 from quire.functions.vectors import quantize
 from quire.operators import knn
 from quire.operators import topics as TM
-from quire.operators.articles import article_text
+from quire.operators.articles import article_history, article_text
 from quire.operators.mixtures import has_weight, label_keywords, top_topics_expr
 from quire.plans import modelling
 from quire.plans.neighbors import NEIGHBOURS, distance_col, usable_mixtures
@@ -30,12 +30,12 @@ from quire.sources.catalog import table
 DOCUMENT_STOPWORDS = "the of and to in is de la der en".split()
 
 
-def request_mixtures(model: PipelineModel, requests: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``request_id``, ``articleid``, ``theta`` of each distinct request with content and a known term."""
+def request_mixtures(model: PipelineModel, requests: DataFrame, dictionary: DataFrame, *extra: str) -> DataFrame:
+    """``request_id``, ``articleid``, ``extra``, ``theta`` of each distinct request with content and a known term."""
     distinct = requests.dropDuplicates(["request_id"])
-    docs = article_text(distinct, dictionary, keep=["request_id", "articleid"])
-    scored = TM.infer_topics(model, docs)
-    return scored.where(has_weight(F.col("theta"))).select("request_id", "articleid", "theta")
+    kept = ["request_id", "articleid", *extra]
+    scored = TM.infer_topics(model, article_text(distinct, dictionary, keep=kept))
+    return scored.where(has_weight(F.col("theta"))).select(*kept, "theta")
 
 
 def neighbours_of_requests(queries: DataFrame, archive_points: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -104,6 +104,44 @@ def recommend_with_keywords(spark: SparkSession, root: str, model_path: str | No
     return with_keywords(neighbours_of_requests(queries, points), queries, table(spark, root, "topics_5word"))
 
 
+def neighbours_at_request_time(queries: DataFrame, versions: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """The ``k`` articles nearest to every request among the versions current when it came.
+
+    ``queries`` has ``request_id``, ``articleid``, ``received_at``, ``theta``; ``versions`` the
+    columns of ``article_history`` with ``theta`` for the content.
+    """
+    # Version numbers rise with article ids, so equal distances are ranked by article id.
+    found = knn.knn_join(
+        versions.select(F.col("version").alias("id"), quantize(F.col("theta")).alias("vec"), "since", "until"),
+        queries.select(
+            F.col("request_id").alias("query_id"), quantize(F.col("theta")).alias("qvec"),
+            F.unix_micros("received_at").alias("at"),
+        ),
+        k=k,
+        timed=True,
+    ).select(F.col("query_id").alias("request_id"), "rank", F.col("id").alias("version"), distance_col())
+    related = versions.select(
+        "version", F.col("articleid").alias("related_id"), F.col("updated_at").alias("related_updated_at")
+    )
+    return found.join(related, "version").join(queries.select("request_id", "articleid"), "request_id").select(
+        "request_id", "articleid", "rank", "related_id", "related_updated_at", "distance"
+    )
+
+
+def replay_requests(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Every past request answered from the archive as it stood when the request came.
+
+    Judges a model without hindsight: what was written or changed later has no influence.
+    Without ``model_path`` a model is trained first.
+    """
+    model = modelling.scoring_model(spark, root, model_path)
+    words = table(spark, root, "seg_dictionary")
+    queries = freeze(request_mixtures(model, table(spark, root, "article_requests"), words, "received_at"))
+    dated = ["version", "articleid", "updated_at", "since", "until"]
+    texts = article_text(article_history(table(spark, root, "articles")), words, keep=dated)
+    return neighbours_at_request_time(queries, freeze(TM.infer_topics(model, texts).select(*dated, "theta")))
+
+
 def replace_recommendations(
     spark: SparkSession,
     root: str,
