@@ -14,8 +14,9 @@ Windows of all sizes come from one running sum of bit votes, so each costs a few
 vector operations.  Items are handled in blocks of bounded size, each against
 all documents.
 
-Edge cases: null or empty documents hold nothing; items of fewer than five words
-have no shingle and are never found; repeated rows and null ids are searched
+Edge cases: null or empty documents hold nothing; an item of fewer than five words, such as
+"yes" or "the end", is found only where it is all that a document says; an item without words
+is never found; repeated rows and null ids are searched
 like any other; repeated items are found once for each item id.
 """
 
@@ -38,11 +39,14 @@ RADIUS = 11
 ITEMS_AT_ONCE = 20_000
 BYTES_AT_ONCE = 1 << 20
 _STEP = 8192  # window starts per vector operation, so that the sums stay in the processor's cache
-# Window sizes in words.  Votes are counted in bytes, so the largest stays below 256; longer items
-# are looked up by windows of that size and compared whole.
-_LADDER = [SHINGLE]
-while _LADDER[-1] * 5 // 4 < 256:
-    _LADDER.append(max(_LADDER[-1] + 1, _LADDER[-1] * 5 // 4))
+
+
+def _window_size(words: int) -> int:
+    """The largest step of the ladder of window sizes that is not longer than an item."""
+    size = SHINGLE
+    while (larger := max(size + 1, size * 5 // 4)) <= words:
+        size = larger
+    return size
 
 
 def _window_prints(pairs: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
@@ -53,9 +57,16 @@ def _window_prints(pairs: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
     votes = np.zeros((len(pairs) + 1, 8), np.uint64)
     for lane in range(8):
         np.cumsum(bits[:, lane], out=votes[1:, lane])
+    wide = None
     for size in sizes:
         starts = max(len(votes) - size, 0)
-        counts = (votes[size : size + starts] - votes[:starts]).view(np.uint8)
+        if size < 256:
+            counts = (votes[size : size + starts] - votes[:starts]).view(np.uint8)
+        else:
+            if wide is None:
+                wide = np.zeros((len(votes), 64), np.uint32)
+                np.cumsum(bits.view(np.uint8), axis=0, out=wide[1:])
+            counts = wide[size : size + starts] - wide[:starts]
         yield np.packbits(counts.ravel() > size // 2).view(np.uint64)
 
 
@@ -73,14 +84,17 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]):
         near = [0, *(sum(1 << b for b in bits) for n in (1, 2) for bits in combinations(range(16), n))]
         by_size: dict[int, list] = {}
+        self._short: dict[bytes, list[tuple[int, int]]] = {}  # by their words
         for item_id, text in items:
             words, _ = word_hashes([text.lower()])
             if len(words) >= SHINGLE:
-                size = max(s for s in _LADDER if s <= len(words))
+                size = _window_size(len(words))
                 prints = next(_window_prints(shingle_hashes(words, 2), [size - 1]))
                 entry = (item_id, len(words), shingle_hashes(words, SHINGLE))
                 # Where the item begins, seen from the window.
                 by_size.setdefault(size, []).extend([(prints[0], 0, *entry), (prints[-1], size - len(words), *entry)])
+            elif len(words):
+                self._short.setdefault(words.tobytes(), []).append((item_id, len(words)))
         self._sizes = sorted(by_size)
         self._entries = [[e[1:] for e in by_size[size]] for size in self._sizes]
         self._prints = [np.array([e[0] for e in by_size[size]], np.uint64) for size in self._sizes]
@@ -114,8 +128,11 @@ class ItemIndex:
         ends = np.cumsum(counts)
         pairs = shingle_hashes(words, 2)
         best: list[dict[int, dict]] = [{} for _ in texts]
-        for low in range(0, len(pairs), _STEP):
-            part = pairs[low : low + _STEP + _LADDER[-1]]
+        for text in np.flatnonzero(counts < SHINGLE):
+            for item_id, length in self._short.get(words[ends[text] - counts[text] : ends[text]].tobytes(), []):
+                best[text][item_id] = {"item_id": item_id, "word": 0, "words": length, "similarity": 1.0}
+        for low in range(0, len(pairs) if self._sizes else 0, _STEP):
+            part = pairs[low : low + _STEP + self._sizes[-1]]
             for k, found in enumerate(_window_prints(part, [size - 1 for size in self._sizes])):
                 for i, n in self._candidates(found[:_STEP], k):
                     shift, item_id, length, shingles = self._entries[k][n]

@@ -7,7 +7,8 @@ step looks only at what tells close relatives apart.
 
 The machines are trained where the job is started, on a bounded sample of
 labelled documents per language (``per_language``, chosen by a hash of the
-document id).  Prediction reads the whole text and nothing else.
+document id), for the languages with most documents (``max_languages``).
+Prediction reads the whole text and nothing else.
 
 Edge cases: a text that is null or has no letter is ``und`` with score 0, as is
 every text if nothing is labelled; with one known language it is always chosen;
@@ -25,11 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quire.runtime import collect_bounded
 from quire.sources.catalog import table
 
 BUCKET_BITS = 12
-MAX_LANGUAGES = 300
 TEXTS_AT_ONCE = 200
 
 # Families by ISO 639-1 code; a language not listed is a family of its own.
@@ -120,17 +119,20 @@ class LanguageModel:
         return names.tolist(), scores
 
 
-def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel | None:
+def train(labelled: DataFrame, per_language: int = 400, max_languages: int = 100) -> LanguageModel | None:
     """A model from (doc_id, text, lang); None without labels.
 
-    About ``per_language`` documents of each language are read (more only where ids repeat).
+    About ``per_language`` documents of each language are read (more only where ids repeat).  Only the
+    ``max_languages`` languages with most documents are learned, as every pair needs its own machine.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).withColumn(
         "draw", F.xxhash64("doc_id")
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = rows.select("lang", "draw").withColumn("rank", rank).where(F.col("rank") <= per_language)
-    limits = collect_bounded(drawn.groupBy("lang").agg(F.max("draw").alias("last")), MAX_LANGUAGES, "languages")
+    # The more documents a language has, the smaller are the hashes that come first.
+    last = drawn.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.max("draw").alias("last"))
+    limits = last.orderBy(F.desc("n"), "last", "lang").limit(max_languages).collect()
     if not limits:
         return None
     within = F.lit(False)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quire.llm import packing, privacy, scoring, simhash, tokens
-from quire.llm.decontamination import benchmark_passages, without_benchmark_passages
+from quire.llm.decontamination import ItemIndex, benchmark_passages, without_benchmark_passages
 from quire.llm.language import identify, train
 from quire.llm.lines import without_repeated_lines
 
@@ -99,12 +99,31 @@ def test_benchmark_passages_are_found_and_clean_documents_stay(spark):
     edited = item.replace("question50", "changed")
     other = " ".join(f"text{i}" for i in range(200))
     docs = spark.createDataFrame(
-        [(1, f"{other} {item.upper()} {other}"), (2, f"{other}\n{edited}"), (3, other), (4, None), (5, "question1 question2")], SCHEMA
+        [(1, f"{other} {item.upper()} {other}"), (2, f"{other}\n{edited}"), (3, other), (4, None), (5, "question1 question2"), (6, "Too  SHORT"), (7, "too short for you")],
+        SCHEMA,
     )
     items = spark.createDataFrame([(9, item), (10, None), (11, "too short")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.word) for r in benchmark_passages(docs, items).collect()}
-    assert found == {(1, 9, 200), (2, 9, 200)}
-    assert {r.doc_id for r in without_benchmark_passages(docs, items).collect()} == {3, 4, 5}
+    assert found == {(1, 9, 200), (2, 9, 200), (6, 11, 0)}
+    assert {r.doc_id for r in without_benchmark_passages(docs, items).collect()} == {3, 4, 5, 7}
+
+
+def test_long_items_with_edits_near_their_ends_are_found():
+    draw = np.random.default_rng(6)
+    text = lambda n: [f"w{i}" for i in draw.integers(0, 5000, n)]
+    items = [text(n) for n in (240, 300, 1000, 3000)]
+    index = ItemIndex([(i, " ".join(words)) for i, words in enumerate(items)])
+    for i, words in enumerate(items):
+        for _ in range(5):
+            edited, room = list(words), len(words) // 5
+            # One word in 60 differs, and with it about one shingle in 12: a similarity of 0.85.
+            for place in draw.choice(room, len(words) // 120, replace=False):
+                edited[place] = edited[-1 - place] = "other"
+            around = text(9000)
+            (found,) = index.search([" ".join(around[:8000] + edited + around[8000:])])
+            assert [(m["item_id"], m["words"]) for m in found] == [(i, len(words))]
+            assert abs(found[0]["word"] - 8000) <= 20 and found[0]["similarity"] >= 0.8
+        assert index.search([" ".join(text(12_000)), None]) == [[], []]
 
 
 def test_personal_data_by_pattern_and_by_model():
@@ -128,6 +147,8 @@ def test_languages_of_held_out_documents(spark, data_dir):
     model = train(docs.where("doc_id % 4 <> 2"), per_language=60)
     rows = identify(docs.where("doc_id % 4 = 2"), model, F.col("lang")).collect()
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.95 * len(rows)
+    largest = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count")).first().lang
+    assert list(train(docs, per_language=60, max_languages=1).members.values()) == [[largest]]
     odd = spark.createDataFrame([(1, None), (2, "12 + 3"), (3, "the end of it")], SCHEMA)
     assert [r.lang_pred for r in identify(odd, model, F.col("doc_id")).orderBy("doc_id").collect()][:2] == ["und", "und"]
     assert {r.lang_pred for r in identify(odd, None, F.col("doc_id")).collect()} == {"und"}
