@@ -5,16 +5,17 @@ longest dictionary word starting at the current position; failing that, one
 Han character; failing that, the longest run of characters that are neither
 whitespace nor Han.  Words are joined by single spaces.
 
-The dictionary is a table (``word``, ``freq``); it is cleaned with Spark,
-checked for size, and shipped once to every executor as a broadcast
-variable.  Matching runs in an Arrow-batched pandas UDF with a per-executor
-index keyed by first character, so each position costs a handful of set
-lookups.
+The dictionary is a table (``word``, ``freq``) of any size.  A ``Matcher`` prepares it
+once for any number of tables or micro-batches: a small one is sent to every executor,
+a larger one is joined with the sequences that occur in each text, so a text only ever
+meets its own words.  Both find the same words.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
 import regex
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from quire.functions.text import java_trim
-from quire.runtime import collect_bounded, freeze, has_at_most
+from quire.runtime import fits, freeze
 from quire.worker import kept
 
 # Whitespace skipped between words: space, tab, LF, VT, FF, CR.
@@ -31,8 +32,13 @@ SEGMENT_SPACE = " \t\n\x0b\x0c\r"
 _HAN = regex.compile(r"\p{Han}")
 _OTHER_RUN = regex.compile(r"[^ \t\n\x0b\x0c\r\p{Han}]+")
 
-# Dictionaries larger than this are refused rather than broadcast.
-MAX_DICTIONARY_WORDS = 5_000_000
+# Dictionaries up to this size are sent to the executors (about ten times as much in a worker's memory).
+MAX_BROADCAST_BYTES = 32 << 20
+# Places of a text whose sequences are held at once.
+PLACES_AT_ONCE = 20_000
+
+# Segments a text column of a table into a new column: (rows, text column, new column) -> rows.
+Segmenter = Callable[[DataFrame, str, str], DataFrame]
 
 
 class WordIndex:
@@ -98,110 +104,85 @@ def clean_dictionary(dictionary: DataFrame, word_col: str = "word") -> DataFrame
     )
 
 
-def shipped_index(dictionary: DataFrame, word_col: str = "word"):
-    """A function that gives tasks the dictionary's ``WordIndex``.
-
-    The cleaned dictionary is collected once (it must hold at most ``MAX_DICTIONARY_WORDS``
-    words) and broadcast; each Python worker builds its index once and reuses it.
-    """
-    rows = collect_bounded(clean_dictionary(dictionary, word_col), MAX_DICTIONARY_WORDS, "dictionary")
-    shipped = dictionary.sparkSession.sparkContext.broadcast(sorted(r.word for r in rows))
-    key = uuid.uuid4().hex
-
-    def index() -> WordIndex:
-        indexes = kept("segmenter", dict)  # of the latest dictionary only
-        if key not in indexes:
-            indexes.clear()
-            indexes[key] = WordIndex(shipped.value)
-        return indexes[key]
-
-    return index
-
-
-def segmenter(dictionary: DataFrame, word_col: str = "word"):
-    """A function from a string column to its segmented text."""
-    index = shipped_index(dictionary, word_col)
-
-    @pandas_udf("string")
-    def _segment(texts: pd.Series) -> pd.Series:
-        return texts.map(index().segment)
-
-    return lambda col: _segment(col)
-
+class Matcher:
+    """Longest dictionary words in texts, for a dictionary of any size."""
 
-def coverage_counter(dictionary: DataFrame):
-    """A function from a string column to a struct of ``han_characters`` and ``covered_characters``."""
-    index = shipped_index(dictionary)
-
-    @pandas_udf("han_characters long, covered_characters long")
-    def _count(texts: pd.Series) -> pd.DataFrame:
-        longest_at = index().longest_at
-        counts = [han_coverage(text or "", longest_at) for text in texts]
-        return pd.DataFrame(counts, columns=["han_characters", "covered_characters"], dtype="int64")
-
-    return lambda col: _count(col)
-
-
-def segment_table(
-    df: DataFrame,
-    text_col: str,
-    dictionary: DataFrame,
-    out_col: str = "text",
-    word_col: str = "word",
-    max_broadcast: int = MAX_DICTIONARY_WORDS,
-) -> DataFrame:
-    """``df`` with ``out_col``: ``text_col`` segmented with the dictionary.
-
-    A dictionary of at most ``max_broadcast`` words is broadcast (see
-    ``segmenter``).  A larger one is never collected: every position's
-    candidate substrings (up to the longest word's length) are joined with
-    the dictionary, the longest match per position is kept, and each
-    document is walked with its own matches only.
-    """
-    words = clean_dictionary(dictionary, word_col)
-    if has_at_most(words, max_broadcast):
-        return df.withColumn(out_col, segmenter(words)(F.col(text_col)))
-    if df.isStreaming:
-        raise ValueError(
-            "the dictionary is too large to broadcast; segment streams per micro-batch (foreachBatch) instead"
+    def __init__(self, dictionary: DataFrame, word_col: str = "word", max_broadcast: int = MAX_BROADCAST_BYTES):
+        words = clean_dictionary(dictionary, word_col)
+        self._index = self._words = None
+        if fits(words, max_broadcast):
+            self._index = self._shipped(words)
+        else:
+            self._words = freeze(words)
+            self._lengths = [n for (n,) in self._words.select(F.length("word")).distinct().collect()]
+
+    @staticmethod
+    def _shipped(words: DataFrame) -> Callable[[], WordIndex]:
+        """A function that gives tasks the ``WordIndex``, which each Python worker builds once."""
+        shipped = words.sparkSession.sparkContext.broadcast(words.toArrow().column("word").to_pylist())
+        key = uuid.uuid4().hex
+
+        def index() -> WordIndex:
+            indexes = kept("segmenter", dict)  # of the latest dictionary only
+            if key not in indexes:
+                indexes.clear()
+                indexes[key] = WordIndex(shipped.value)
+            return indexes[key]
+
+        return index
+
+    def with_column(
+        self, rows: DataFrame, text_col: str, out_col: str, work: Callable[[str | None, Callable], Any], returns: str
+    ) -> DataFrame:
+        """``rows`` with ``out_col``: ``work(text, longest_at)`` of every text, of the type ``returns``."""
+        if self._index is not None:
+            index = self._index
+
+            @pandas_udf(returns)
+            def matched(texts: pd.Series) -> pd.Series:
+                longest_at = index().longest_at
+                return pd.Series([work(text, longest_at) for text in texts], dtype=object)
+
+            return rows.withColumn(out_col, matched(F.col(text_col)))
+
+        @pandas_udf(returns)
+        def matched_own(texts: pd.Series, words: pd.Series) -> pd.Series:
+            found = [WordIndex(() if own is None else own).longest_at for own in words]
+            return pd.Series([work(text, longest_at) for text, longest_at in zip(texts, found)], dtype=object)
+
+        numbered = freeze(rows.withColumn("_row", F.monotonically_increasing_id()))
+        own = self._words_of(numbered.select("_row", text_col))
+        joined = numbered.join(own, "_row", "left").withColumn(out_col, matched_own(F.col(text_col), F.col("_own")))
+        return joined.drop("_row", "_own")
+
+    def _words_of(self, texts: DataFrame) -> DataFrame:
+        """``_row``, ``_own``: the dictionary words that occur in each text of (``_row``, text)."""
+        lengths = self._lengths
+
+        def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for row, text in zip(batch.iloc[:, 0], batch.iloc[:, 1]):
+                    for start in range(0, len(text or ""), PLACES_AT_ONCE):
+                        places = range(start, min(start + PLACES_AT_ONCE, len(text)))
+                        some = {text[i : i + n] for n in lengths for i in places if i + n <= len(text)}
+                        yield pd.DataFrame({"_row": row, "word": sorted(some)})
+
+        found = texts.mapInPandas(sequences, "_row long, word string").join(self._words, "word")
+        return found.groupBy("_row").agg(F.collect_set("word").alias("_own"))
+
+    def segment(self, rows: DataFrame, text_col: str, out_col: str) -> DataFrame:
+        """``rows`` with ``out_col``: the text as words joined by spaces."""
+        return self.with_column(rows, text_col, out_col, walk, "string")
+
+    def coverage(self, rows: DataFrame, text_col: str, out_col: str) -> DataFrame:
+        """``rows`` with ``out_col``: the text's ``han_characters`` and the ``covered_characters`` among them."""
+        counts = self.with_column(
+            rows, text_col, out_col, lambda text, longest_at: list(han_coverage(text or "", longest_at)), "array<long>"
         )
-    return _segment_by_join(df, text_col, words, out_col)
-
-
-def _segment_by_join(df: DataFrame, text_col: str, words: DataFrame, out_col: str) -> DataFrame:
-    longest = words.agg(F.max(F.length("word")).alias("m")).first().m or 1
-    keyed = freeze(df.withColumn("_row", F.monotonically_increasing_id()))
-    text = F.col(text_col)
-    per_position = keyed.select(
-        "_row",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
-                lambda p: F.struct(
-                    p.alias("pos"),
-                    F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda n: F.substring(text, p, n)).alias("cands"),
-                ),
-            )
-        ).alias("_p"),
-    )
-    candidates = per_position.select(
-        "_row", F.col("_p.pos").alias("pos"), F.posexplode("_p.cands").alias("_i", "word")
-    ).where(F.length("word") == F.col("_i") + 1)
-    matches = (
-        candidates.join(words, "word")
-        .groupBy("_row", "pos")
-        .agg(F.max(F.length("word")).alias("size"))
-        .groupBy("_row")
-        .agg(F.collect_list(F.struct("pos", "size")).alias("_matches"))
-    )
+        named = F.struct(F.col(out_col)[0].alias("han_characters"), F.col(out_col)[1].alias("covered_characters"))
+        return counts.withColumn(out_col, named)
 
-    @pandas_udf("string")
-    def walk_matches(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for t, m in zip(texts, found):
-            table = {} if m is None else {int(x["pos"]) - 1: int(x["size"]) for x in m}
-            out.append(walk(t, lambda _text, i, table=table: table.get(i, 0)))
-        return pd.Series(out)
 
-    joined = keyed.join(matches, "_row", "left")
-    return joined.withColumn(out_col, walk_matches(F.col(text_col), F.col("_matches"))).drop("_row", "_matches")
+def as_segmenter(words: DataFrame | Segmenter) -> Segmenter:
+    """A dictionary's segmenter; a caller's own segmenter is returned as it is."""
+    return Matcher(words).segment if isinstance(words, DataFrame) else words

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quire.functions import text as T
-from quire.functions.segment import segment_table
+from quire.functions.segment import Segmenter, as_segmenter
 from quire.operators.indexing import index_by_order
 from quire.runtime import spread
 
@@ -63,15 +63,18 @@ def preview_articles(articles: DataFrame, n: int = 10) -> DataFrame:
 
 def article_text(
     articles: DataFrame,
-    dictionary: DataFrame,
+    dictionary: DataFrame | Segmenter,
     strip_latin: bool = True,
     content_col: str = "content",
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Cleaned, segmented, normalised ``text`` of each row with non-null content."""
+    """Cleaned, segmented, normalised ``text`` of each row with non-null content.
+
+    Words are those of a ``dictionary`` table, or what a segmenter of the caller's own makes of the text.
+    """
     cols = keep if keep is not None else ["articleid"]
     plain = spread(articles.where(F.col(content_col).isNotNull())).select(
         *cols, T.html_to_text(F.col(content_col)).alias("_plain")
     )
-    segmented = segment_table(plain, "_plain", dictionary, "_segmented")
+    segmented = as_segmenter(dictionary)(plain, "_plain", "_segmented")
     return segmented.select(*cols, T.normalize_text(F.col("_segmented"), strip_latin).alias("text"))

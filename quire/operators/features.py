@@ -16,11 +16,11 @@ from pyspark.sql.window import Window
 
 from quire.functions import text as T
 from quire.operators.indexing import index_by_order
-from quire.runtime import freeze, has_at_most, small_side, spread
+from quire.runtime import fits, freeze, small_side, spread
 
-# Stop-word lists up to this size are applied in-line with a hash set;
-# larger ones go through a join on exploded tokens.
-STOPWORDS_INLINE_MAX = 1_000_000
+# Stop-word lists up to this size are sent to the tasks as a hash set;
+# larger ones are joined with the exploded tokens.
+STOPWORDS_MAX_BYTES = 16 << 20
 
 TOKEN_FILTERS = {
     "short": T.filter_short_tokens,
@@ -33,7 +33,7 @@ def remove_stopwords(df: DataFrame, stopwords: DataFrame, tokens_col: str = "tok
 
     Order and repeats of the remaining tokens are kept.
     """
-    if has_at_most(stopwords, STOPWORDS_INLINE_MAX):
+    if fits(stopwords.select("word"), STOPWORDS_MAX_BYTES):
         words = [r.word for r in stopwords.select("word").collect()]
         remover = StopWordsRemover(
             inputCol=tokens_col, outputCol="_kept", stopWords=words, caseSensitive=True

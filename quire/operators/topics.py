@@ -3,10 +3,11 @@
 A saved topic model is one ``PipelineModel`` that carries the whole chain
 from a ``text`` column to a mixture::
 
-    TokenPreparer -> StopWordsRemover -> CountVectorizerModel -> LDAModel
+    TokenPreparer -> CountVectorizerModel -> LDAModel
 
-so scoring always uses the training vocabulary, stop words and token
-filter.  The vocabulary is chosen by ``build_vocabulary`` (ties broken by
+so scoring always uses the training vocabulary and token filter.  Stop words
+are left out of the vocabulary, so the vectoriser drops them like any unknown
+term and a model need not carry them.  The vocabulary is chosen by ``build_vocabulary`` (ties broken by
 term) and handed to ``CountVectorizerModel.from_vocabulary``; the LDA
 solvers are Spark's own (EM on GraphX, online variational Bayes).
 """
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import LDA, DistributedLDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
@@ -26,10 +27,8 @@ from pyspark.sql import functions as F
 
 from quire.functions import text as T
 from quire.operators.features import TOKEN_FILTERS
-from quire.runtime import checkpoint_root, collect_bounded, small_side
+from quire.runtime import checkpoint_root, small_side
 
-# A topic model keeps a k x V matrix on the driver and every executor.
-MAX_VOCABULARY = 2_000_000
 OUT_OF_VOCABULARY = "!!!"
 
 
@@ -97,9 +96,12 @@ def lda_estimator(
 
 
 def vocabulary_list(vocabulary: DataFrame) -> list[str]:
-    """Terms ordered by ``term_id`` (collected: a model needs its vocabulary in memory)."""
-    rows = collect_bounded(vocabulary.select("term_id", "term"), MAX_VOCABULARY, "vocabulary")
-    terms = [r.term for r in sorted(rows, key=lambda r: r.term_id)]
+    """Terms ordered by ``term_id``.
+
+    They are collected: a model holds its vocabulary, and k weights for each term, in the memory
+    of the driver and of every executor, so ``vocab_size`` bounds both.
+    """
+    terms = vocabulary.select("term_id", "term").toArrow().sort_by("term_id").column("term").to_pylist()
     if not terms:
         raise ValueError("the vocabulary is empty; there is nothing to model")
     return terms
@@ -108,12 +110,11 @@ def vocabulary_list(vocabulary: DataFrame) -> list[str]:
 def fit_topic_model(
     tokens: DataFrame,
     vocabulary: DataFrame,
-    stopwords: DataFrame | None,
     token_filter: str = "short",
     tokens_col: str = "tokens",
     **lda_params,
 ):
-    """Fit LDA on documents whose ``tokens`` are already filtered.
+    """Fit LDA on documents whose ``tokens`` are already filtered, as is the ``vocabulary``.
 
     Returns ``(PipelineModel, lda_model, vectors)``: the pipeline scores a
     ``text`` column end to end; ``lda_model`` is the fitted stage (a
@@ -128,13 +129,9 @@ def fit_topic_model(
     n_docs = vectors.count()
     lda = lda_estimator(n_docs=n_docs, **lda_params)
     fitted = lda.fit(vectors)
-    words = []
-    if stopwords is not None:
-        words = [r.word for r in collect_bounded(stopwords.select("word"), MAX_VOCABULARY, "stop words")]
     scorer = PipelineModel(
         stages=[
-            TokenPreparer(inputCol="text", outputCol="raw_tokens", tokenFilter=token_filter),
-            StopWordsRemover(inputCol="raw_tokens", outputCol="tokens", stopWords=words, caseSensitive=True),
+            TokenPreparer(inputCol="text", outputCol="tokens", tokenFilter=token_filter),
             cv,
             fitted.toLocal() if isinstance(fitted, DistributedLDAModel) else fitted,
         ]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
-from quire.functions.segment import segment_table
+from quire.functions.segment import as_segmenter
 from quire.operators import articles as A
 from quire.runtime import freeze, scratch_path
 from quire.sources.catalog import table
@@ -36,7 +36,7 @@ def archived_article_text(spark: SparkSession, root: str) -> DataFrame:
 
 def segmented_article_text(spark: SparkSession, root: str) -> DataFrame:
     rows = A.select_articles(archive(spark, root)).select("articleid", T.html_to_text(F.col("content")).alias("plain"))
-    return segment_table(rows, "plain", dictionary(spark, root), "text").select("articleid", "text")
+    return as_segmenter(dictionary(spark, root))(rows, "plain", "text").select("articleid", "text")
 
 
 def normalized_article_text(spark: SparkSession, root: str, strip_latin: bool = True) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.segment import Segmenter
 from quire.operators import features
 from quire.operators import topics as TM
 from quire.operators.articles import article_text
@@ -102,7 +103,6 @@ def train(
     scorer, lda, vectors = TM.fit_topic_model(
         ready.tokens.select("doc_id", "tokens"),
         ready.vocabulary,
-        stop,
         token_filter,
         k=k,
         max_iter=max_iter,
@@ -318,7 +318,7 @@ def score_articles(
     return jdbc.append_rows(scored, location or scratch_path(spark, "article-mixtures"), "art_distri_on_topic", properties)
 
 
-def score_article_rows(model: PipelineModel, articles: DataFrame, dictionary: DataFrame) -> DataFrame:
+def score_article_rows(model: PipelineModel, articles: DataFrame, dictionary: DataFrame | Segmenter) -> DataFrame:
     """``articleid``, ``appid``, ``theta`` (comma-joined) for every row with content."""
     docs = article_text(articles, dictionary, keep=["articleid", "appid"])
     scored = TM.infer_topics(model, docs)

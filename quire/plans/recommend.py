@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
+from quire.functions.segment import Segmenter
 from quire.functions.vectors import quantize
 from quire.operators import knn
 from quire.operators import topics as TM
@@ -30,7 +31,7 @@ from quire.sources.catalog import table
 DOCUMENT_STOPWORDS = "the of and to in is de la der en".split()
 
 
-def request_mixtures(model: PipelineModel, requests: DataFrame, dictionary: DataFrame, *extra: str) -> DataFrame:
+def request_mixtures(model: PipelineModel, requests: DataFrame, dictionary: DataFrame | Segmenter, *extra: str) -> DataFrame:
     """``request_id``, ``articleid``, ``extra``, ``theta`` of each distinct request with content and a known term."""
     distinct = requests.dropDuplicates(["request_id"])
     kept = ["request_id", "articleid", *extra]
@@ -175,7 +176,7 @@ def related_documents_with_keywords(spark: SparkSession, root: str, seed: int =
     ready = modelling.prepare(docs, stop, 10_000)
     vocab = ready.vocabulary
     _, lda, vectors = TM.fit_topic_model(
-        ready.tokens.select("doc_id", "tokens"), vocab, stop, "short", k=20, max_iter=10, algorithm="online", seed=seed
+        ready.tokens.select("doc_id", "tokens"), vocab, "short", k=20, max_iter=10, algorithm="online", seed=seed
     )
     ready.tokens.unpersist()
     # The search and the keywords read them several times.

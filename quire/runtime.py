@@ -11,9 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest table the library broadcasts or collects to the driver without a
-# second thought: stop-word lists, label tables, vocabularies, pivots.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest table, as text, that the library broadcasts: label tables, vocabularies, block offsets.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,16 +51,15 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits(df: DataFrame, max_bytes: int) -> bool:
+    """True when the rows of ``df``, written as text, take at most ``max_bytes``; they are measured in parallel."""
+    size = F.octet_length(F.to_json(F.struct("*")))
+    return (df.agg(F.sum(size)).first()[0] or 0) <= max_bytes
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its row count is within the bound, else leave it to a shuffle join."""
-    if has_at_most(df, max_rows):
-        return F.broadcast(df)
-    return df
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its size is within the bound, else leave it to a shuffle join."""
+    return F.broadcast(df) if fits(df, max_bytes) else df
 
 
 def join_to_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:

@@ -3,25 +3,25 @@
 Both jobs read their input table as a file stream, keep their progress (and
 state) in a checkpoint folder, and write to a sink exactly once, so a job
 stopped at any point resumes from its checkpoint without losing or
-repeating a row.
+repeating a row.  Each micro-batch runs through the same code as a whole
+table, with a dictionary that is prepared once per run, and is written to the sink
+partition named by its batch id, which a replay overwrites.
 
-* ``stream_score_articles``: articles are scored as they arrive and
-  appended through the file sink, whose commit log makes every micro-batch
-  land once.
+* ``stream_score_articles``: articles are scored as they arrive.
 * ``stream_recommend_requests``: retried requests are dropped with a
   streaming ``dropDuplicates`` on ``request_id`` (its state remembers every
-  id, because a retry may come arbitrarily late); each micro-batch is then
-  answered with the batch recommendation job inside ``foreachBatch`` and
-  written to the sink partition named by its batch id, overwriting it on a
-  replay, which makes the sink exactly-once.
+  id, because a retry may come arbitrarily late); the others are answered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.segment import Segmenter, as_segmenter
 from quire.plans import modelling
 from quire.plans.neighbors import usable_mixtures
 from quire.plans.recommend import neighbours_of_requests, request_mixtures, with_keywords
@@ -31,6 +31,7 @@ from quire.sources.catalog import table
 RECOMMENDATION_SCHEMA = (
     "request_id bigint, articleid bigint, neighbours string, keywords string, result string, batch_id bigint"
 )
+SCORE_SCHEMA = "articleid bigint, appid int, theta string, batch_id bigint"
 
 
 def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -62,21 +63,35 @@ def _model_of_stream(spark: SparkSession, root: str, work: str, model_path: str
     return PipelineModel.load(model_path or own)
 
 
-def score_articles_stream(
-    model: PipelineModel, articles: DataFrame, dictionary: DataFrame, sink: str, checkpoint: str
-):
-    """Start scoring a stream of articles into a Parquet sink; returns the running query."""
-    scored = modelling.score_article_rows(model, articles, dictionary)
+def _write_batches(stream: DataFrame, answer: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str):
+    """Start writing what ``answer`` makes of each micro-batch to its partition of ``sink``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            answer(batch)
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(sink)
+        )
+
     return (
-        scored.writeStream.format("parquet")
-        .option("path", sink)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def score_articles_stream(
+    model: PipelineModel, articles: DataFrame, dictionary: DataFrame | Segmenter, sink: str, checkpoint: str
+):
+    """Start scoring a stream of articles into a Parquet sink; returns the running query."""
+    segment = as_segmenter(dictionary)
+    return _write_batches(articles, lambda batch: modelling.score_article_rows(model, batch, segment), sink, checkpoint)
+
+
 def stream_score_articles(
     spark: SparkSession, root: str, work_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -87,38 +102,26 @@ def stream_score_articles(
         model, _stream(spark, root, "articles"), table(spark, root, "seg_dictionary"), f"{work}/sink", f"{work}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/sink")
+    return _read_sink(spark, f"{work}/sink", SCORE_SCHEMA).drop("batch_id")
 
 
 def recommend_requests_stream(
     model: PipelineModel,
     requests: DataFrame,
-    dictionary: DataFrame,
+    dictionary: DataFrame | Segmenter,
     archive_points: DataFrame,
     labels: DataFrame,
     sink: str,
     checkpoint: str,
 ):
     """Start answering a stream of requests; returns the running query."""
-    fresh = requests.dropDuplicates(["request_id"])
+    segment = as_segmenter(dictionary)
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        queries = freeze(request_mixtures(model, batch, dictionary))
-        rows = with_keywords(neighbours_of_requests(queries, archive_points), queries, labels)
-        (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink)
-        )
+    def answer(batch: DataFrame) -> DataFrame:
+        queries = freeze(request_mixtures(model, batch, segment))
+        return with_keywords(neighbours_of_requests(queries, archive_points), queries, labels)
 
-    return (
-        fresh.writeStream.foreachBatch(answer)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _write_batches(requests.dropDuplicates(["request_id"]), answer, sink, checkpoint)
 
 
 def stream_recommend_requests(

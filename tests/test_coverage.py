@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.functions.escapes import unescape
-from quire.functions.segment import coverage_counter
+from quire.functions.segment import MAX_BROADCAST_BYTES, Matcher
 from quire.operators.vocabulary import even_words, monthly_coverage
 from quire.plans import evaluation, neighbors, tables
 from quire.sinks import versions
@@ -18,8 +18,10 @@ from quire.sinks import versions
 def test_han_characters_in_dictionary_words(spark):
     words = spark.createDataFrame([(w,) for w in ["巧克力", "可可树", "可可", "发现", "国王", "国王", "三D", None]], "word string")
     texts = [("国王发现了可可树，喝30杯巧克力",), ("三D x",), ("abc",), (None,)]
-    rows = spark.createDataFrame(texts, "text string").select("text", coverage_counter(words)(F.col("text")).alias("c")).collect()
-    assert [tuple(r.c) for r in rows] == [(13, 10), (1, 1), (0, 0), (0, 0)]
+    rows = spark.createDataFrame(texts, "text string")
+    for bound in (MAX_BROADCAST_BYTES, 0):
+        counted = Matcher(words, max_broadcast=bound).coverage(rows, "text", "c").collect()
+        assert {r.text: tuple(r.c) for r in counted} == dict(zip([t for t, in texts], [(13, 10), (1, 1), (0, 0), (0, 0)]))
 
 
 def test_even_words_equal_a_count_by_hand(spark):

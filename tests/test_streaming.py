@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from quire.functions.segment import Matcher
 from quire.functions.vectors import quantize
 from quire.operators import features
 from quire.operators import topics as TM
@@ -22,7 +23,7 @@ def _model(spark):
     tokens = features.document_tokens(docs, "text", None)
     vocab = features.build_vocabulary(features.term_counts(tokens), 100)
     scorer, _, _ = TM.fit_topic_model(
-        tokens.select("doc_id", "tokens"), vocab, None, k=2, max_iter=10, algorithm="em", seed=1, doc_concentration=[1.1]
+        tokens.select("doc_id", "tokens"), vocab, k=2, max_iter=10, algorithm="em", seed=1, doc_concentration=[1.1]
     )
     return scorer
 
@@ -71,18 +72,20 @@ def test_scoring_stream_resumes_without_loss_or_repeats(spark):
     _drop(spark, source, "f1", batch_one, ARTICLE_SCHEMA)
     sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "cp")
 
-    def run():
+    def run(words):
         stream = (
             spark.readStream.schema(ARTICLE_SCHEMA)
             .option("maxFilesPerTrigger", 1)
             .option("recursiveFileLookup", "true")
             .parquet(source)
         )
-        score_articles_stream(model, stream, dictionary, sink, checkpoint).awaitTermination()
+        score_articles_stream(model, stream, words, sink, checkpoint).awaitTermination()
 
-    run()
+    run(dictionary)
     _drop(spark, source, "f2", batch_two, ARTICLE_SCHEMA)
-    run()
-    run()
-    ids = sorted(r.articleid for r in spark.read.parquet(sink).collect())
-    assert ids == [1, 1, 3]
+    run(Matcher(dictionary, max_broadcast=0).segment)  # as with a dictionary too large to send around
+    run(dictionary)
+    rows = spark.read.parquet(sink).collect()
+    assert sorted(r.articleid for r in rows) == [1, 1, 3]
+    # Each text holds known words of one topic only, so its mixture leans to one side.
+    assert all(max(map(float, r.theta.split(","))) > 0.6 for r in rows)

@@ -26,7 +26,7 @@ def test_planted_topics_are_recovered(spark, algorithm):
     tokens = features.document_tokens(docs, "text", None)
     vocab = features.build_vocabulary(features.term_counts(tokens), 100)
     params = dict(k=2, max_iter=20, algorithm=algorithm, seed=1, doc_concentration=[1.1])
-    scorer, lda, vectors = TM.fit_topic_model(tokens.select("doc_id", "tokens"), vocab, None, **params)
+    scorer, lda, vectors = TM.fit_topic_model(tokens.select("doc_id", "tokens"), vocab, **params)
     described = TM.describe_topics(lda, vocab, 3).collect()
     groups = {}
     for r in described:

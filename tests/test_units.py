@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
-from quire.functions.segment import WordIndex, segmenter
+from quire.functions.segment import Matcher, WordIndex, as_segmenter
 from quire.functions.vectors import quantize, z_value
 from quire.operators import features, knn, zorder
+from quire.operators.articles import article_text
 from quire.operators.indexing import index_by_order
 from quire.operators.mixtures import top_topics_expr
+from quire.runtime import fits
 from quire.sources import text as src
 
 from .brute_force import brute_force_knn
@@ -87,10 +89,10 @@ def test_segmentation_by_dictionary(spark):
     dictionary = spark.createDataFrame(
         [(" 国王 ", 1), (None, None), ("", 2), ("C++", None), ("国王", 3)], "word string, freq long"
     )
-    seg = segmenter(dictionary)
-    assert _one(spark, seg(F.col("x")), "国王C++ab\t国王") == "国王 C++ ab 国王"
     # A non-Han run is taken whole once started, even across a dictionary word.
-    assert _one(spark, seg(F.col("x")), "abC++ 国") == "abC++ 国"
+    texts = spark.createDataFrame([("国王C++ab\t国王",), ("abC++ 国",)], "x string")
+    segmented = {r.x: r.text for r in as_segmenter(dictionary)(texts, "x", "text").collect()}
+    assert segmented == {"国王C++ab\t国王": "国王 C++ ab 国王", "abC++ 国": "abC++ 国"}
 
 
 def test_normalize_text(spark):
@@ -217,14 +219,23 @@ def test_packed_keys_match_bit_strings(spark):
 
 
 def test_segmentation_by_join_matches_broadcast(spark):
-    from quire.functions.segment import segment_table
-
     # Dictionary and texts made up for the test, including a supplementary Han character and digits.
     words = ["巧克力", "可可树", "可可", "发现", "国王", "C++", "30杯", "\U00020000国"]
     texts = ["国王发现了可可树，喝30杯巧克力", "abC++ 国王\t\tC++x", "\U00020000国王", "", None, "   "]
     dictionary = spark.createDataFrame([(w,) for w in words], "word string")
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, raw string")
-    by_join = {r.id: r.text for r in segment_table(docs, "raw", dictionary, max_broadcast=0).collect()}
-    by_broadcast = {r.id: r.text for r in segment_table(docs, "raw", dictionary).collect()}
-    assert by_join == by_broadcast
+    by_join = {r.id: r.text for r in Matcher(dictionary, max_broadcast=0).segment(docs, "raw", "text").collect()}
+    by_broadcast = {r.id: r.text for r in Matcher(dictionary).segment(docs, "raw", "text").collect()}
+    assert by_join == by_broadcast and len(by_join) == len(texts)
     assert by_join[0] == "国王 发现 了 可可树 ， 喝 30杯 巧克力"
+
+
+def test_articles_take_a_segmenter_of_the_callers_own(spark):
+    articles = spark.createDataFrame([(1, "<p>国王发现</p>"), (2, None)], "articleid long, content string")
+    by_character = lambda rows, text, out: rows.withColumn(out, F.array_join(F.split(text, ""), " "))
+    assert [tuple(r) for r in article_text(articles, by_character).collect()] == [(1, "国 王 发 现")]
+
+
+def test_sides_are_broadcast_by_their_size_in_bytes(spark):
+    rows = spark.createDataFrame([("a" * 100,), (None,), ("中" * 100,)], "word string")
+    assert fits(rows, 500) and not fits(rows, 400) and fits(rows.where("false"), 0)
