@@ -59,6 +59,15 @@ def test_cohesion_and_surroundings_of_one_text(spark):
     assert wordhood.discover_words(rows.limit(0), "text", spark.createDataFrame([], "word string")).count() == 0
 
 
+def test_a_character_is_sent_once_and_rare_sequences_are_not_stored(spark):
+    texts = ["可树王国发展", "x可树王 国", "𠀀可", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert wordhood.windows(rows, "text").count() == 12
+    stored = {r.sequence: (r.n, r.texts) for r in wordhood.sequence_counts(rows, "text", 2).collect()}
+    assert {s: n for s, n in stored.items() if len(s) > 2} == {"可树王": (2, 2)}
+    assert stored["𠀀可"] == (1, 1) and stored["可树"] == (2, 2)
+
+
 def test_label_coherence_equals_a_count_by_hand(spark):
     draw = random.Random(2)
     docs = [" ".join(draw.choices(["aa", "bb", "cc", "dd", "ee"], k=draw.randrange(6)) + ["all"]) for _ in range(60)]
