@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 _SIGN = re.compile(r'["/]')
@@ -32,9 +31,8 @@ def unescape(text: str | None) -> str | None:
     return _ESCAPE.sub(_character, text)
 
 
-@pandas_udf(StringType())
-def _unescaped(texts: pd.Series) -> pd.Series:
-    return texts.map(unescape)
+# A plain function holds a hundred texts at once, an Arrow function ten thousand.
+_unescaped = F.udf(unescape, StringType(), useArrow=False)
 
 
 def unescaped(col: Column) -> Column:

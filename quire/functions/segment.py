@@ -8,7 +8,7 @@ whitespace nor Han.  Words are joined by single spaces.
 The dictionary is a table (``word``, ``freq``) of any size.  A ``Matcher`` prepares it
 once for any number of tables or micro-batches: a small one is sent to every executor,
 a larger one is joined with the sequences that occur in each text, so a text only ever
-meets its own words.  Both find the same words.
+meets its own words.  Both find the same words.  Texts reach Python a hundred at a time.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from quire.functions.text import java_trim
 from quire.runtime import fits, freeze
@@ -138,17 +137,10 @@ class Matcher:
         if self._index is not None:
             index = self._index
 
-            @pandas_udf(returns)
-            def matched(texts: pd.Series) -> pd.Series:
-                longest_at = index().longest_at
-                return pd.Series([work(text, longest_at) for text in texts], dtype=object)
-
+            matched = F.udf(lambda text: work(text, index().longest_at), returns, useArrow=False)
             return rows.withColumn(out_col, matched(F.col(text_col)))
 
-        @pandas_udf(returns)
-        def matched_own(texts: pd.Series, words: pd.Series) -> pd.Series:
-            found = [WordIndex(() if own is None else own).longest_at for own in words]
-            return pd.Series([work(text, longest_at) for text, longest_at in zip(texts, found)], dtype=object)
+        matched_own = F.udf(lambda text, own: work(text, WordIndex(own or ()).longest_at), returns, useArrow=False)
 
         numbered = freeze(rows.withColumn("_row", F.monotonically_increasing_id()))
         own = self._words_of(numbered.select("_row", text_col))
@@ -158,16 +150,17 @@ class Matcher:
     def _words_of(self, texts: DataFrame) -> DataFrame:
         """``_row``, ``_own``: the dictionary words that occur in each text of (``_row``, text)."""
         lengths = self._lengths
+        schema = pa.schema([("_row", pa.int64()), ("word", pa.string())])
 
-        def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row, text in zip(batch.iloc[:, 0], batch.iloc[:, 1]):
+                for row, text in ((row.as_py(), text.as_py()) for row, text in zip(*batch.columns)):
                     for start in range(0, len(text or ""), PLACES_AT_ONCE):
                         places = range(start, min(start + PLACES_AT_ONCE, len(text)))
                         some = {text[i : i + n] for n in lengths for i in places if i + n <= len(text)}
-                        yield pd.DataFrame({"_row": row, "word": sorted(some)})
+                        yield pa.RecordBatch.from_pydict({"_row": [row] * len(some), "word": sorted(some)}, schema)
 
-        found = texts.mapInPandas(sequences, "_row long, word string").join(self._words, "word")
+        found = texts.mapInArrow(sequences, "_row long, word string").join(self._words, "word")
         return found.groupBy("_row").agg(F.collect_set("word").alias("_own"))
 
     def segment(self, rows: DataFrame, text_col: str, out_col: str) -> DataFrame:

@@ -10,10 +10,8 @@ import html
 import html.entities
 import re
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
@@ -67,9 +65,8 @@ def decode_references(text: str | None) -> str | None:
     return _REFERENCE.sub(_decode_one, text)
 
 
-@pandas_udf(StringType())
-def _decode_references_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(decode_references)
+# Plain rather than Arrow functions work on texts: they hold a hundred rows at once, not ten thousand.
+_decode_references_udf = F.udf(decode_references, StringType(), useArrow=False)
 
 
 def html_to_text(col: Column) -> Column:

@@ -239,3 +239,14 @@ def test_articles_take_a_segmenter_of_the_callers_own(spark):
 def test_sides_are_broadcast_by_their_size_in_bytes(spark):
     rows = spark.createDataFrame([("a" * 100,), (None,), ("中" * 100,)], "word string")
     assert fits(rows, 500) and not fits(rows, 400) and fits(rows.where("false"), 0)
+
+
+def test_texts_reach_python_in_small_batches(spark, capsys):
+    """Arrow functions would hold ten thousand articles at once, however long they are."""
+    dictionary = spark.createDataFrame([("可可树",)], "word string")
+    pages = spark.createDataFrame([(1, "<p>国可可树&amp;王</p>")], "articleid long, content string")
+    text = article_text(pages, dictionary)
+    text.explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    assert text.first().text == "国 可可树 王"
