@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from quire.operators import zorder
+from quire.operators import knn, zorder
 from quire.operators.knn import knn_join
 from quire.plans import archive, neighbors
 from quire.runtime import join_to_groups
@@ -84,3 +86,30 @@ def test_large_groups_are_joined_in_parts(spark):
     groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
     found = join_to_groups(rows, groups, "key", "n", "id")
     assert found.count() == 5000 and found.where("key = -1").agg(F.min("last"), F.count("*")).first()[:] == (4998, 1667)
+
+
+def test_near_cells_are_searched_together_and_exactly(spark, monkeypatch):
+    """A query goes to few blocks of many cells; with small blocks the others are searched too."""
+    monkeypatch.setattr(knn, "POINT_CHUNK", 60)
+    monkeypatch.setattr(knn, "QUERY_CHUNK", 70)
+    draw = np.random.default_rng(3)
+    vecs = draw.integers(0, 1000, size=(700, 6))
+    vecs[:150] = vecs[0]
+    block = knn._blocks(vecs[150:180].astype(float), np.full(30, 20))
+    assert sorted(np.bincount(block)) == [3] * 10
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vec array<bigint>")
+    queries = points.selectExpr("id as query_id", "vec as qvec")
+    got = sorted(tuple(r) for r in knn.knn_join(points, queries, k=4, exclude_self=True).collect())
+    assert got == sorted(brute_force_knn(vecs, range(700), vecs, range(700), 4, exclude_self=True))
+
+
+def test_distances_are_held_for_a_few_rows_at_once():
+    vecs = list(np.random.default_rng(4).integers(0, 100_000, size=(4096, 20)))
+    ids = np.arange(4096)
+    points, queries = pd.DataFrame({"id": ids, "vec": vecs}), pd.DataFrame({"query_id": ids, "qvec": vecs})
+    tracemalloc.start()
+    found = knn._local_topk(5, False)(points, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5 * 4096 and (found["d2"].to_numpy()[::5] == 0).all()
+    assert peak < 64 << 20
