@@ -81,6 +81,34 @@ def test_equal_points_are_spread_and_still_find_each_other(spark):
     assert len(got) == 3000 and {i: sorted(rows) for i, rows in got.items()} == exact
 
 
+def test_blocks_and_joins_find_the_same_neighbours(spark, monkeypatch):
+    """Points on both sides of a block's border meet; so do different vectors that share a key."""
+    monkeypatch.setattr(zorder, "SEARCH_BLOCK", 50)
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(0, 60, (400, 3))
+    vectors[:40] = [9, 9, 0] + np.arange(40)[:, None] * [0, 0, 1]
+    vectors[40:60] = 30
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vec array<bigint>")
+    keys = spark.createDataFrame(
+        [(i, [int(v[0]), int(v[1]), 0 if i < 40 else int(v[2])]) for i, v in enumerate(vectors)], "id long, ivec array<bigint>"
+    )
+    offsets = zorder.make_shifts(3, 3, 1, 20)
+    classes = points.join(keys, "id").withColumn("class", F.col("id").cast("string"))
+    by_joins = zorder._nearest_by_joins(classes, classes, offsets, 8, 4, 2).collect()
+    expected = {int(r["class"]): [(p.d2, p.id) for p in r.near] for r in by_joins}
+    found = defaultdict(list)
+    for r in zorder.approx_knn(points, keys, offsets, 4, 2, 8).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.d2, r.id))
+    assert len(found) == 400 and found == expected
+
+
+def test_approximate_search_sends_points_once_per_shift(spark, data_dir):
+    """No join brings a vector to every point that it is a candidate of."""
+    found = neighbors.approx_related_articles(spark, f"{data_dir}/sf0.001")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "candidate_id" not in plan and "zip_with" not in plan
+
+
 def test_large_groups_are_joined_in_parts(spark):
     rows = spark.range(5000).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
     groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
