@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from quire.functions.vectors import morton_bytes
 from quire.operators import knn, zorder
 from quire.operators.knn import knn_join
 from quire.plans import archive, neighbors
@@ -141,3 +142,14 @@ def test_distances_are_held_for_a_few_rows_at_once():
     tracemalloc.stop()
     assert len(found) == 5 * 4096 and (found["d2"].to_numpy()[::5] == 0).all()
     assert peak < 64 << 20
+
+
+def test_keys_are_packed_in_little_memory():
+    vectors = np.random.default_rng(6).integers(0, 1 << 18, (5000, 64))
+    tracemalloc.start()
+    keys = morton_bytes(list(vectors), 18)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    bits = "".join(str(v >> place & 1) for place in range(17, -1, -1) for v in vectors[7].tolist())
+    assert keys[7] == int(bits, 2).to_bytes(144, "big")
+    assert peak < 40 << 20
