@@ -153,3 +153,11 @@ def test_keys_are_packed_in_little_memory():
     bits = "".join(str(v >> place & 1) for place in range(17, -1, -1) for v in vectors[7].tolist())
     assert keys[7] == int(bits, 2).to_bytes(144, "big")
     assert peak < 40 << 20
+
+
+def test_vectors_are_sent_short_where_they_fit(spark):
+    rows = lambda *vecs: spark.createDataFrame([(list(v),) for v in vecs], "vec array<bigint>")
+    short, long = knn._narrow(rows((-5, 7), (1 << 30, 0)), "vec"), knn._narrow(rows((-5, 7), (1 << 31, 0)), "vec")
+    assert short.dtypes == [("vec", "array<int>")] and long.dtypes == [("vec", "array<bigint>")]
+    assert sorted(r.vec for r in short.collect()) == [[-5, 7], [1 << 30, 0]]
+    assert knn._narrow(rows(), "vec").count() == 0
