@@ -8,8 +8,8 @@ from a ``text`` column to a mixture::
 so scoring always uses the training vocabulary and token filter.  Stop words
 are left out of the vocabulary, so the vectoriser drops them like any unknown
 term and a model need not carry them.  The vocabulary is chosen by ``build_vocabulary`` (ties broken by
-term) and handed to ``CountVectorizerModel.from_vocabulary``; the LDA
-solvers are Spark's own (EM on GraphX, online variational Bayes).
+term) and handed to ``CountVectorizerModel.from_vocabulary``.  Online training and
+scoring are Spark's own; expectation maximisation is in ``em``.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
+from quire.operators import em
 from quire.operators.features import TOKEN_FILTERS
 from quire.runtime import checkpoint_root, small_side
 
@@ -117,8 +118,8 @@ def fit_topic_model(
     """Fit LDA on documents whose ``tokens`` are already filtered, as is the ``vocabulary``.
 
     Returns ``(PipelineModel, lda_model, vectors)``: the pipeline scores a
-    ``text`` column end to end; ``lda_model`` is the fitted stage (a
-    ``DistributedLDAModel`` for EM); ``vectors`` are the training vectors.
+    ``text`` column end to end; ``lda_model`` is the fitted stage (for EM it
+    also has ``trainingLogLikelihood()``); ``vectors`` are the training vectors.
     """
     spark = tokens.sparkSession
     checkpoint_root(spark)
@@ -128,12 +129,12 @@ def fit_topic_model(
     vectors = vectors.persist()
     n_docs = vectors.count()
     lda = lda_estimator(n_docs=n_docs, **lda_params)
-    fitted = lda.fit(vectors)
+    fitted = em.fit(vectors, lda, len(terms)) if lda.getOptimizer() == "em" else lda.fit(vectors)
     scorer = PipelineModel(
         stages=[
             TokenPreparer(inputCol="text", outputCol="tokens", tokenFilter=token_filter),
             cv,
-            fitted.toLocal() if isinstance(fitted, DistributedLDAModel) else fitted,
+            fitted,
         ]
     )
     return scorer, fitted, vectors

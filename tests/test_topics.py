@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import DistributedLDAModel
 from pyspark.sql import functions as F
 
 from quire.operators import features
@@ -53,6 +55,21 @@ def test_planted_topics_are_recovered(spark, algorithm):
     assert first[3] == [0.0, 0.0]
 
 
+def test_expectation_maximisation_gives_the_model_of_sparks_graph_solver(spark):
+    rows = [(i, " ".join(f"w{i * j % 23}" for j in range(i % 9))) for i in range(60)]  # some without words
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3, "doc_id")
+    tokens = features.document_tokens(docs, "text", None)
+    vocab = features.build_vocabulary(features.term_counts(tokens), 15)
+    params = dict(k=3, max_iter=6, seed=5, checkpoint_interval=2)
+    _, found, vectors = TM.fit_topic_model(tokens.select("doc_id", "tokens"), vocab, **params)
+    assert not isinstance(found, DistributedLDAModel)
+    expected = TM.lda_estimator(**params).fit(vectors)
+    assert np.allclose(found.topicsMatrix().toArray(), expected.topicsMatrix().toArray(), rtol=1e-9)
+    assert found.trainingLogLikelihood() == pytest.approx(expected.trainingLogLikelihood(), rel=1e-9)
+    theta = lambda model: [r.theta for r in TM.infer_from_vectors(model, vectors, ["doc_id"]).orderBy("doc_id").collect()]
+    assert np.allclose(theta(found), theta(expected.toLocal()), atol=1e-9)
+
+
 def test_estimator_settings():
     online = TM.lda_estimator(algorithm="ONLINE", n_docs=10)
     assert online.getOptimizer() == "online"
