@@ -32,11 +32,15 @@ DOCUMENT_STOPWORDS = "the of and to in is de la der en".split()
 
 
 def request_mixtures(model: PipelineModel, requests: DataFrame, dictionary: DataFrame | Segmenter, *extra: str) -> DataFrame:
-    """``request_id``, ``articleid``, ``extra``, ``theta`` of each distinct request with content and a known term."""
+    """``request_id``, ``articleid``, ``extra``, ``theta`` of each distinct request with content and a known term.
+
+    Stored before the mixtures are looked at: a condition on them would have every text cleaned,
+    segmented and scored a second time.
+    """
     distinct = requests.dropDuplicates(["request_id"])
     kept = ["request_id", "articleid", *extra]
     scored = TM.infer_topics(model, article_text(distinct, dictionary, keep=kept))
-    return scored.where(has_weight(F.col("theta"))).select(*kept, "theta")
+    return freeze(scored.select(*kept, "theta")).where(has_weight(F.col("theta")))
 
 
 def neighbours_of_requests(queries: DataFrame, archive_points: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -88,8 +92,6 @@ def with_keywords(recommended: DataFrame, queries: DataFrame, labels: DataFrame)
 def _inputs(spark: SparkSession, root: str, model_path: str | None = None):
     model = modelling.scoring_model(spark, root, model_path)
     queries = request_mixtures(model, table(spark, root, "article_requests"), table(spark, root, "seg_dictionary"))
-    # The search and the keywords both read them: cleaned, segmented and scored once.
-    queries = freeze(queries)
     return queries, usable_mixtures(spark, root)
 
 
@@ -137,7 +139,7 @@ def replay_requests(spark: SparkSession, root: str, model_path: str | None = Non
     """
     model = modelling.scoring_model(spark, root, model_path)
     words = table(spark, root, "seg_dictionary")
-    queries = freeze(request_mixtures(model, table(spark, root, "article_requests"), words, "received_at"))
+    queries = request_mixtures(model, table(spark, root, "article_requests"), words, "received_at")
     dated = ["version", "articleid", "updated_at", "since", "until"]
     texts = article_text(article_history(table(spark, root, "articles")), words, keep=dated)
     return neighbours_at_request_time(queries, freeze(TM.infer_topics(model, texts).select(*dated, "theta")))

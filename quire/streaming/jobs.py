@@ -118,7 +118,7 @@ def recommend_requests_stream(
     segment = as_segmenter(dictionary)
 
     def answer(batch: DataFrame) -> DataFrame:
-        queries = freeze(request_mixtures(model, batch, segment))
+        queries = request_mixtures(model, batch, segment)
         return with_keywords(neighbours_of_requests(queries, archive_points), queries, labels)
 
     return _write_batches(requests.dropDuplicates(["request_id"]), answer, sink, checkpoint)

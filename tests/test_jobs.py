@@ -145,6 +145,15 @@ def test_recommendations_are_the_nearest_articles(spark, root, model_path):
     assert all(r.result == f"{r.neighbours}:{r.keywords}" for r in worded)
 
 
+def test_requests_are_segmented_once(spark, model_path):
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: seen.add(1) or text, "string", useArrow=False)
+    requests = spark.createDataFrame([(i, i, "<p>国王</p>") for i in range(7)], "request_id long, articleid long, content string")
+    model = modelling.scoring_model(spark, "", model_path)
+    recommend.request_mixtures(model, requests, lambda rows, text, out: rows.withColumn(out, counted(text))).collect()
+    assert seen.value == 7
+
+
 def test_replaced_recommendations_hold_one_run(spark, root, model_path, tmp_path):
     runs = [sorted(r.recommend_article for r in recommend.replace_recommendations(spark, root, str(tmp_path / "t"), model_path).collect()) for _ in "ab"]
     assert runs[0] == runs[1] and len({r.split(":")[0] for r in runs[0]}) == len(runs[0]) > 0
