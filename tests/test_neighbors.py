@@ -161,3 +161,10 @@ def test_vectors_are_sent_short_where_they_fit(spark):
     assert short.dtypes == [("vec", "array<int>")] and long.dtypes == [("vec", "array<bigint>")]
     assert sorted(r.vec for r in short.collect()) == [[-5, 7], [1 << 30, 0]]
     assert knn._narrow(rows(), "vec").count() == 0
+
+
+def test_only_points_within_the_limit_are_passed_on():
+    points = pd.DataFrame({"id": range(9), "vec": [[i, 0] for i in range(9)]})
+    queries = pd.DataFrame({"query_id": [1, 2, 3], "qvec": [[0, 0], [8, 0], [30, 0]], "limit": [1.0, np.inf, 4.0]})
+    found = knn._local_topk(3, exclude_self=False)(points, queries)
+    assert found.values.tolist() == [[1, 0, 0], [1, 1, 1], [2, 8, 0], [2, 7, 1], [2, 6, 4]]
