@@ -13,7 +13,7 @@ from quire.operators import features, knn, zorder
 from quire.operators.articles import article_text
 from quire.operators.indexing import index_by_order
 from quire.operators.mixtures import top_topics_expr
-from quire.runtime import fits
+from quire.runtime import fits, spread
 from quire.sources import text as src
 
 from .brute_force import brute_force_knn
@@ -250,3 +250,15 @@ def test_texts_reach_python_in_small_batches(spark, capsys):
     plan = capsys.readouterr().out
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
     assert text.first().text == "国 可可树 王"
+
+
+def test_rows_of_one_row_group_are_spread(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(20_000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text")).coalesce(1).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")  # many splits, all but one of them empty
+    try:
+        sizes = [r["count"] for r in spread(spark.read.parquet(path)).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(sizes) == 20_000 and max(sizes) <= 20_000 / spark.sparkContext.defaultParallelism
