@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 # Entries (terms of documents) in a block, unless one document has more.
 BLOCK_ENTRIES = 500_000
 RANDOM_AT_ONCE = 2_000_000
+RANDOM_STEPS = 1 << 15  # few enough for a processor's cache
 GAMMA_SHAPE = 100.0  # Spark's value for scoring
 
 
@@ -44,16 +45,19 @@ class JavaRandom:
 
     def __init__(self, seed: int):
         self.state = (np.uint64(seed % (1 << 64)) ^ self.FACTOR) & self.MASK
+        # What 1, 2, ... steps make of a state: it times a power, plus a sum.
+        self.powers = np.cumprod(np.full(2 * RANDOM_STEPS, self.FACTOR))
+        self.sums = np.cumsum(np.append(np.uint64(1), self.powers[:-1])) * self.STEP
 
     def doubles(self, n: int) -> np.ndarray:
-        if n == 0:
-            return np.zeros(0)
-        powers = np.cumprod(np.full(2 * n, self.FACTOR))
-        steps = np.cumsum(np.append(np.uint64(1), powers[:-1])) * self.STEP
-        states = (powers * self.state + steps) & self.MASK
-        self.state = states[-1]
-        high, low = states[::2] >> np.uint64(22), states[1::2] >> np.uint64(21)
-        return ((high << np.uint64(27)) + low) * 2.0**-53
+        out = np.empty(n)
+        for start in range(0, n, RANDOM_STEPS):
+            some = out[start : start + RANDOM_STEPS]
+            states = (self.powers[: 2 * len(some)] * self.state + self.sums[: 2 * len(some)]) & self.MASK
+            self.state = states[-1]
+            high, low = states[::2] >> np.uint64(22), states[1::2] >> np.uint64(21)
+            np.multiply((high << np.uint64(27)) + low, 2.0**-53, out=some)
+        return out
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
