@@ -232,9 +232,9 @@ def infer_topics(model: PipelineModel, docs: DataFrame, text_col: str = "text")
 
 
 def count_vectors(model: PipelineModel, docs: DataFrame) -> DataFrame:
-    """``docs`` (with ``text``) as the ``features`` a scoring pipeline's topic model reads, and their ``counts``."""
+    """``docs`` (with ``text``) as the ``features`` a scoring pipeline's topic model reads."""
     vectors = PipelineModel(stages=model.stages[:-1]).transform(docs)
-    return vectors.select(*docs.columns, "features", vector_to_array("features").alias("counts"))
+    return vectors.select(*docs.columns, "features")
 
 
 def infer_from_vectors(lda_model, vectors: DataFrame, keep: list[str]) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import DistributedLDAModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from quire.operators import features
+from quire.operators import em, features
 from quire.operators import topics as TM
 
 
@@ -78,3 +81,21 @@ def test_estimator_settings():
     assert TM.lda_estimator(algorithm="online", n_docs=1).getSubsamplingRate() == 1.0
     with pytest.raises(ValueError):
         TM.lda_estimator(algorithm="gibbs")
+
+
+def test_random_numbers_are_those_of_java_in_little_memory(spark):
+    java = spark._jvm.java.util.Random(5)
+    numbers = em.JavaRandom(5)
+    assert numbers.doubles(3).tolist() + numbers.doubles(2).tolist() == [java.nextDouble() for _ in range(5)]
+    tracemalloc.start()
+    numbers.doubles(1_000_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
+
+
+def test_count_vectors_stay_sparse(spark):
+    vectoriser = CountVectorizerModel.from_vocabulary([f"w{i}" for i in range(1000)], inputCol="tokens", outputCol="features")
+    model = PipelineModel(stages=[TM.TokenPreparer(outputCol="tokens"), vectoriser, None])
+    (row,) = TM.count_vectors(model, spark.createDataFrame([("w7 w7 w9",)], "text string")).collect()
+    assert row.asDict() == {"text": "w7 w7 w9", "features": SparseVector(1000, {7: 2.0, 9: 1.0})}
